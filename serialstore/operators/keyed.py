@@ -41,7 +41,8 @@ def key_conflicts(candidates: DataFrame, stored: DataFrame, key: str, order_cols
     is stored.  Joined back on the key; AQE splits a hot key's partition.
     """
     keyed = candidates.filter(F.col(key).isNotNull())
-    per_key = keyed.groupBy(key).agg(F.min(F.struct(*order_cols, id_col)).alias("_first"))
+    carried = order_cols + ([id_col] if id_col not in order_cols else [])
+    per_key = keyed.groupBy(key).agg(F.min(F.struct(*carried)).alias("_first"))
     stored_keys = stored.select(key).filter(F.col(key).isNotNull()).distinct().withColumn("_stored", F.lit(True))
     per_key = per_key.join(stored_keys, on=key, how="left").select(
         key, F.col(f"_first.{id_col}").alias("_first_id"), F.coalesce("_stored", F.lit(False)).alias("_stored")

@@ -16,6 +16,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from serialstore.spec import TableSpec
 
@@ -57,6 +58,16 @@ def read_table(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:
     return df.select(*spec.columns)
 
 
+PROVENANCE_FIELDS = [T.StructField("run_id", T.LongType()), T.StructField("seq", T.LongType())]
+
+
+def read_table_with_provenance(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:
+    """The table plus the ``run_id`` and ``seq`` each loaded row came from (null for other rows)."""
+    schema = T.StructType(list(spec.schema.fields) + PROVENANCE_FIELDS)
+    df = spark.read.schema(schema).parquet(path)
+    return df.select(*spec.columns, "run_id", "seq")
+
+
 def segment_path(path: str, segment: str) -> str:
     return f"{path.rstrip('/')}/{SEGMENT}={segment}"
 

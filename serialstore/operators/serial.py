@@ -27,11 +27,14 @@ _PART = "_serial_part"
 _PARTITION_SHIFT = 33
 
 
-def _ranged(df: DataFrame, order_col: str, partitions: int | None) -> DataFrame:
+def _ranged(df: DataFrame, order_col: str, partitions: int | None, dedupe: bool = False) -> DataFrame:
     n = partitions or partition_count(df.sparkSession)
-    return df.repartitionByRange(n, F.col(order_col).asc_nulls_last()).sortWithinPartitions(
-        F.col(order_col).asc_nulls_last()
-    )
+    ranged = df.repartitionByRange(n, F.col(order_col).asc_nulls_last())
+    if dedupe:
+        # Equal order values land in the same range partition, so collapsing
+        # them here needs no second exchange.
+        ranged = ranged.dropDuplicates([order_col])
+    return ranged.sortWithinPartitions(F.col(order_col).asc_nulls_last())
 
 
 def _partition_offsets(tagged: DataFrame, value: Column | None) -> DataFrame:
@@ -54,15 +57,17 @@ def with_serial(
     start_after: int | Column = 0,
     id_col: str = "id",
     partitions: int | None = None,
+    dedupe: bool = False,
 ) -> DataFrame:
     """Number the rows ``start_after + 1, start_after + 2, ...`` in ascending ``order_col``.
 
-    ``order_col`` must be unique in ``df`` (deduplicate arrivals first).  The result
+    ``order_col`` must be unique in ``df``, or ``dedupe`` must be set: rows with
+    an equal ``order_col`` are then copies and only one of them is kept.  The result
     is dense and increases with ``order_col``; it is checkpointed, so it is stable
     under recomputation and may be reused by several downstream jobs.
     """
     tagged = cut_lineage(
-        _ranged(df, order_col, partitions).withColumn(_TAG, F.monotonically_increasing_id())
+        _ranged(df, order_col, partitions, dedupe).withColumn(_TAG, F.monotonically_increasing_id())
     )
     offsets = _partition_offsets(tagged, None)
     start = start_after if isinstance(start_after, Column) else F.lit(start_after)

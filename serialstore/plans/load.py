@@ -35,7 +35,7 @@ from pyspark.sql import types as T
 
 from serialstore.operators.checks import apply_cuts, run_verdicts, with_violations
 from serialstore.operators.keyed import insert_if_absent
-from serialstore.operators.serial import with_rank, with_serial
+from serialstore.operators.serial import with_serial
 from serialstore.session import cut_lineage
 from serialstore.sources.tables import (
     append_segment,
@@ -96,7 +96,7 @@ def plan_load(
     start_after: int,
 ) -> LoadPlan:
     """Plan a load of ``batch`` into a table whose current rows are ``stored``."""
-    numbered = with_serial(one_per_arrival(batch), ORDER, start_after, spec.serial or "id")
+    numbered = with_serial(batch, ORDER, start_after, spec.serial or "id", dedupe=True)
     arrivals = with_violations(apply_cuts(numbered, spec), spec)
 
     verdicts = run_verdicts(arrivals)
@@ -158,15 +158,19 @@ def _record_commit(
     )
 
 
-def _commit_bounds(runs: DataFrame, runs_per_commit: int | None) -> list[int]:
-    """Last run_id of each commit: every ``runs_per_commit`` runs, and the last run."""
-    if not runs_per_commit:
-        top = runs.agg(F.max(RUN)).collect()[0][0]
-        return [] if top is None else [int(top)]
-    ranked = with_rank(runs.select(RUN), RUN, "_run_pos")
-    count = ranked.count()
-    cut = ranked.filter((F.col("_run_pos") % runs_per_commit == 0) | (F.col("_run_pos") == count))
-    return sorted(int(r[0]) for r in cut.select(RUN).collect())
+def _commit_bounds(runs: DataFrame, commits: int | None) -> list[int]:
+    """Last run_id of each commit: ``commits`` run-id quantiles, always ending at the last run.
+
+    Only the bounds (at most ``commits`` numbers) come back to the driver.
+    """
+    top = runs.agg(F.max(RUN)).collect()[0][0]
+    if top is None:
+        return []
+    if not commits or commits <= 1:
+        return [int(top)]
+    marks = [i / commits for i in range(1, commits)]
+    cuts = runs.agg(F.percentile_approx(RUN, marks, 10_000)).collect()[0][0] or []
+    return sorted({int(c) for c in cuts if c is not None} | {int(top)})
 
 
 def load(
@@ -178,14 +182,14 @@ def load(
     *,
     load_name: str | None = None,
     start_after: int | None = None,
-    runs_per_commit: int | None = None,
+    commits: int | None = None,
     through_run: int | None = None,
 ) -> LoadResult:
     """Load ``batch`` into the table at ``table_path`` and return the rows appended.
 
     Creates the table if absent (an existing one is kept as it is).  Every run is
-    checked before any of its rows is written.  ``runs_per_commit`` splits the
-    write into commits of that many runs; ``through_run`` stops after that run
+    checked before any of its rows is written.  ``commits`` splits the write into
+    that many commits of consecutive runs; ``through_run`` stops after that run
     (a later call with the same ``load_name`` resumes).  ``start_after`` defaults
     to the table's highest id, or to the value recorded by an earlier, interrupted
     call of the same named load.
@@ -219,7 +223,7 @@ def load(
         run_scope = run_scope.filter(F.col(RUN) <= F.lit(through_run))
     pending = cut_lineage(pending)
 
-    bounds = _commit_bounds(run_scope, runs_per_commit)
+    bounds = _commit_bounds(run_scope, commits)
     segments: list[str] = []
     low = done_through
     for bound in bounds:

@@ -76,8 +76,8 @@ def users_total_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def serial_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id every sign-up arrival draws: highest stored id plus its rank by ``seq``."""
     start = max_value(given_table(spark, USERS, data_dir), "id")
-    arrivals = signups(spark, data_dir).select(ORDER).distinct()
-    return with_serial(arrivals, ORDER, start, "id").select(ORDER, "id")
+    arrivals = signups(spark, data_dir).select(ORDER)
+    return with_serial(arrivals, ORDER, start, "id", dedupe=True).select(ORDER, "id")
 
 
 def signup_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,9 +106,9 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_signup_emails(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated number of distinct emails among the sign-ups (HyperLogLog++, 0.5% error)."""
+    """Estimated number of distinct emails among the sign-ups (HyperLogLog++, 0.7% standard error)."""
     return signups(spark, data_dir).agg(
-        F.approx_count_distinct("email", rsd=0.005).cast("double").alias("emails")
+        F.approx_count_distinct("email", rsd=0.007).cast("double").alias("emails")
     )
 
 
@@ -126,13 +126,13 @@ def middle_run(batch: DataFrame) -> int:
     return int(batch.agg(F.percentile_approx(RUN, 0.5)).collect()[0][0])
 
 
-def users_load_restart(spark: SparkSession, data_dir: str, runs_per_commit: int = 25) -> DataFrame:
+def users_load_restart(spark: SparkSession, data_dir: str, commits: int = 8) -> DataFrame:
     """Stop the sign-up load part way, restart it, and return the users table it leaves."""
     path = staged_table(spark, USERS, data_dir, "users_load_restart")
     batch, runs = signups(spark, data_dir), load_runs(spark, data_dir)
     stop = middle_run(batch)
-    load_signups(spark, batch, runs, path, load_name="signups", runs_per_commit=runs_per_commit, through_run=stop)
-    load_signups(spark, batch, runs, path, load_name="signups", runs_per_commit=runs_per_commit)
+    load_signups(spark, batch, runs, path, load_name="signups", commits=commits, through_run=stop)
+    load_signups(spark, batch, runs, path, load_name="signups", commits=commits)
     return read_table(spark, USERS, path)
 
 

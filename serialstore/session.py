@@ -76,14 +76,18 @@ def workspace(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return the copy.
+    """Write ``df`` as a Parquet table in the shared folder and return it read back.
 
     Used where a plan must not be recomputed: sampled range bounds and row
     positions must stay fixed, and rows must not change after they are written.
-    A reliable checkpoint survives the loss of the executors that made it.
+    The table survives the loss of the executors that made it, costs one pass
+    (an eager reliable checkpoint computes its plan twice), and later reads of
+    it get column pruning and filter pushdown.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{shared_dir(spark).rstrip('/')}/serialstore-lineage/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def partition_count(spark: SparkSession) -> int:

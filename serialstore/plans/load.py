@@ -72,9 +72,17 @@ def one_per_arrival(batch: DataFrame) -> DataFrame:
     return batch.dropDuplicates([ORDER])
 
 
+def with_missing_columns(batch: DataFrame, spec: TableSpec) -> DataFrame:
+    """Add every table column the batch omits as a typed null (the load may default it)."""
+    for f in spec.schema.fields:
+        if f.name != spec.serial and f.name not in batch.columns:
+            batch = batch.withColumn(f.name, F.lit(None).cast(f.dataType))
+    return batch
+
+
 def checked_arrivals(batch: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per arrival with the trailing-space cut applied and a ``bad`` flag."""
-    return with_violations(apply_cuts(one_per_arrival(batch), spec), spec)
+    return with_violations(apply_cuts(one_per_arrival(with_missing_columns(batch, spec)), spec), spec)
 
 
 @dataclass
@@ -96,7 +104,7 @@ def plan_load(
     start_after: int,
 ) -> LoadPlan:
     """Plan a load of ``batch`` into a table whose current rows are ``stored``."""
-    numbered = with_serial(batch, ORDER, start_after, spec.serial or "id", dedupe=True)
+    numbered = with_serial(with_missing_columns(batch, spec), ORDER, start_after, spec.serial or "id", dedupe=True)
     arrivals = with_violations(apply_cuts(numbered, spec), spec)
 
     verdicts = run_verdicts(arrivals)

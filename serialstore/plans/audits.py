@@ -70,3 +70,42 @@ def users_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def visits_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored visit rows breaking the log's constraints (empty for a clean log)."""
     return constraint_audit(given_table(spark, VISITS, data_dir), VISITS)
+
+
+def users_email_case_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored users whose email equals another stored email except for letter case.
+
+    Such rows are legal (keys compare exactly) but usually the same person; one
+    row per user involved: email_folded (lower-cased), id, email, and how many
+    stored users share the folded email.  The folded groups are a partial
+    aggregate joined back on the folded key.
+    """
+    users = given_table(spark, USERS, data_dir).select("id", "email", F.lower("email").alias("email_folded"))
+    groups = (
+        users.groupBy("email_folded")
+        .agg(F.count(F.lit(1)).alias("users"), F.countDistinct("email").alias("spellings"))
+        .filter(F.col("spellings") >= 2)
+        .select("email_folded", "users")
+    )
+    return users.join(groups, on="email_folded").select("email_folded", "id", "email", F.col("users").cast("long"))
+
+
+def visits_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visit arrivals whose own time lies before their run started, and by how much.
+
+    One row per such arrival (distinct seq): seq, run_id, created_at, started_at
+    and late_seconds (the gap between the two in whole seconds, rounded down).
+    """
+    arrivals = visit_arrivals(spark, data_dir).dropDuplicates(["seq"]).filter(F.col("created_at").isNotNull())
+    runs = load_runs(spark, data_dir).select(RUN, "started_at")
+    joined = arrivals.join(runs, on=RUN)
+    late = joined.filter(F.col("created_at") < F.col("started_at"))
+    return late.select(
+        "seq",
+        RUN,
+        "created_at",
+        "started_at",
+        F.floor((F.unix_micros("started_at") - F.unix_micros("created_at")) / F.lit(1_000_000))
+        .cast("long")
+        .alias("late_seconds"),
+    )

@@ -36,6 +36,8 @@ JOBS = {
     "rejected_runs": audits.rejected_runs,
     "users_constraint_audit": audits.users_constraint_audit,
     "visits_constraint_audit": audits.visits_constraint_audit,
+    "users_email_case_collisions": audits.users_email_case_collisions,
+    "visits_late_arrivals": audits.visits_late_arrivals,
     "notes_volume_roundtrip": durable.notes_volume_roundtrip,
     "contacts_volume_roundtrip": durable.contacts_volume_roundtrip,
 }
@@ -49,7 +51,8 @@ def test_small_scale(spark, small_dir, name):
 
 # Tables with nulls, repeated rows and repeated keys.
 ODD_JOBS = ["users_seed_load", "email_conflicts", "check_unique", "signup_violations", "rejected_runs",
-            "visit_client_run", "visit_run_summary", "load_audit", "users_html_page", "users_fixed_width_report"]
+            "visit_client_run", "visit_run_summary", "load_audit", "users_html_page", "users_fixed_width_report",
+            "users_email_case_collisions", "visits_late_arrivals", "users_constraint_audit"]
 
 
 @pytest.mark.parametrize("name", ODD_JOBS)

@@ -8,8 +8,8 @@ is combined globally, and that frame is broadcast back: its size is bounded by
 the partition count, not by the data.
 
 Range bounds are sampled, so a recomputation could move rows between
-partitions.  The tagged frame is therefore checkpointed to the shared folder
-before positions are read from it.
+partitions.  The tagged frame is therefore written as a table in the shared
+folder before positions are read from it.
 """
 
 from __future__ import annotations
@@ -63,8 +63,8 @@ def with_serial(
 
     ``order_col`` must be unique in ``df``, or ``dedupe`` must be set: rows with
     an equal ``order_col`` are then copies and only one of them is kept.  The result
-    is dense and increases with ``order_col``; it is checkpointed, so it is stable
-    under recomputation and may be reused by several downstream jobs.
+    is dense and increases with ``order_col``; it is read from a table written
+    once, so it is stable under recomputation and may feed several downstream jobs.
     """
     tagged = cut_lineage(
         _ranged(df, order_col, partitions, dedupe).withColumn(_TAG, F.monotonically_increasing_id())

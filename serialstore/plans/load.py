@@ -133,7 +133,7 @@ def plan_load(
 
 @dataclass
 class LoadResult:
-    """What a load appended (checkpointed, so it reads the same after the write)."""
+    """What a load appended (read from a written table, so it reads the same after the write)."""
 
     rows: DataFrame
     plan: LoadPlan

@@ -143,7 +143,7 @@ def concurrent_signup_load(
 
     Every email hashes to exactly one writer, so no two writers can insert the
     same email and each email's first arrival is seen by its owner.  Ids and run
-    verdicts come from one shared, checkpointed plan.  Each writer commits its
+    verdicts come from one shared plan written once.  Each writer commits its
     own table segment, so writers never touch each other's files.
     """
     table = read_table(spark, USERS, users_path)

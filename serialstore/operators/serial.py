@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from serialstore.session import cut_lineage, partition_count
+from serialstore.session import cut_lineage
 
 _TAG = "_serial_tag"
 _PART = "_serial_part"
@@ -28,8 +28,11 @@ _PARTITION_SHIFT = 33
 
 
 def _ranged(df: DataFrame, order_col: str, partitions: int | None, dedupe: bool = False) -> DataFrame:
-    n = partitions or partition_count(df.sparkSession)
-    ranged = df.repartitionByRange(n, F.col(order_col).asc_nulls_last())
+    # Without an explicit count the exchange uses spark.sql.shuffle.partitions and
+    # AQE may merge neighbouring ranges at run time; merged partitions are still
+    # contiguous ranges, so positions stay in order.
+    key = F.col(order_col).asc_nulls_last()
+    ranged = df.repartitionByRange(partitions, key) if partitions else df.repartitionByRange(key)
     if dedupe:
         # Equal order values land in the same range partition, so collapsing
         # them here needs no second exchange.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from serialstore.session import partition_count, workspace
+from serialstore.session import workspace
 from serialstore.sources.batches import read_load_runs, read_signup_batches, read_visit_batches
 from serialstore.sources.tables import create_table, read_table
 from serialstore.spec import TableSpec
@@ -49,9 +49,8 @@ def write_ordered_text(df: DataFrame, pos_col: str, line_col: str, path: str) ->
     Range partitioning on ``pos`` gives part files in position order; each is
     sorted within.  No single task ever holds the whole export.
     """
-    n = partition_count(df.sparkSession)
     (
-        df.repartitionByRange(n, F.col(pos_col))
+        df.repartitionByRange(F.col(pos_col))
         .sortWithinPartitions(pos_col)
         .select(F.col(line_col).alias("value"))
         .write.mode("errorifexists")

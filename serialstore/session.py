@@ -88,8 +88,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     path = f"{shared_dir(spark).rstrip('/')}/serialstore-lineage/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def partition_count(spark: SparkSession) -> int:
-    """Partitions for range exchanges: the session's shuffle partition count."""
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))

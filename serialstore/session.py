@@ -88,3 +88,37 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     path = f"{shared_dir(spark).rstrip('/')}/serialstore-lineage/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder through the file system that holds it; a missing one is left alone."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.delete(folder, True)
+
+
+class WorkTables:
+    """Tables that one job writes under the shared folder and deletes when nothing reads them.
+
+    ``save`` cuts lineage like :func:`cut_lineage`; ``drop`` deletes exactly the
+    tables this object wrote, except those named in ``keep``.
+    """
+
+    def __init__(self, spark: SparkSession, name: str = "work") -> None:
+        self.spark = spark
+        self._base = workspace(spark, name)
+        self._paths: list[str] = []
+
+    def save(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` once and return it read back from the written table."""
+        path = f"{self._base}/{len(self._paths)}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(path)
+        self._paths.append(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, keep: int = 0) -> None:
+        """Delete the tables written so far, but for the last ``keep``."""
+        gone = self._paths[: len(self._paths) - keep]
+        self._paths = self._paths[len(gone):]
+        for path in gone:
+            delete_folder(self.spark, path)

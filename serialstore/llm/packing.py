@@ -18,6 +18,7 @@ import os
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,7 @@ MAX_SOURCES = 10_000
 # White space other than single spaces and line breaks between words.
 UNUSUAL_SPACE = re.compile(r"\s\s|[^\S \n]|\A\s|\s\Z")
 # Words a worker remembers, and tokens it puts into one output batch.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
 BATCH_TOKENS = 4_000_000
 
 
@@ -89,6 +90,12 @@ class TextEncoder:
         return self.line_break.join(lines)
 
 
+@lru_cache(maxsize=1)
+def text_encoder(path: str) -> TextEncoder:
+    """The worker's encoder, which remembers words from one task to the next."""
+    return TextEncoder(path)
+
+
 def tokenised(docs: DataFrame, tokenizer: str, end: int = END_OF_TEXT) -> DataFrame:
     """(doc_id, source, part, queued, size, ids): each text's ids and then ``end``.
 
@@ -96,7 +103,7 @@ def tokenised(docs: DataFrame, tokenizer: str, end: int = END_OF_TEXT) -> DataFr
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, queued = TextEncoder(tokenizer), Counter()
+        encoder, queued = text_encoder(tokenizer), Counter()
         tail = np.array([end], encoder.dtype).tobytes()
         for batch in batches:
             ids = [(encoder(text) if text else b"") + tail for text in batch.column("text").to_pylist()]

@@ -17,7 +17,7 @@ from __future__ import annotations
 import os
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from functools import lru_cache
 
 import numpy as np
@@ -34,26 +34,36 @@ END_OF_TEXT = 0
 FINE = 1024
 # A mixture names its sources; more than this is taken for a mistaken source column.
 MAX_SOURCES = 10_000
-# White space other than single spaces and line breaks between words.
-UNUSUAL_SPACE = re.compile(r"\s\s|[^\S \n]|\A\s|\s\Z")
+# White space other than spaces and line breaks.
+OTHER_SPACE = re.compile(r"[^\S \n]")
 # Words a worker remembers, and tokens it puts into one output batch.
 CACHED_WORDS = 600_000
 BATCH_TOKENS = 4_000_000
 
 
+def byte_letters() -> dict[int, str]:
+    """The letter that byte-level vocabularies write for each byte: itself if it prints, else the next free one."""
+    printed = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [byte for byte in range(256) if byte not in printed]
+    return {byte: chr(byte) for byte in printed} | {byte: chr(256 + i) for i, byte in enumerate(hidden)}
+
+
 class WordIds(dict):
-    """Token ids, as bytes, of words that follow ``lead``; unseen words are tokenised once."""
+    """Token ids, as bytes, of words that follow ``lead``; each word is tokenised once."""
 
-    def __init__(self, encode: Callable[[str], bytes], lead: str) -> None:
+    def __init__(self, encoder: TextEncoder, lead: str) -> None:
         super().__init__()
-        self.encode, self.lead = encode, lead
+        self.encoder, self.lead = encoder, lead
+        self.stops = {stop: encoder.whole(stop) for stop in ".,"}
 
     def __missing__(self, word: str) -> bytes:
-        stem = word[:-1]
-        if word[-1:] in (".", ",") and stem.isalpha():  # a token never spans letters and punctuation
-            ids = self[stem] + self.encode(word[-1])
+        stop = self.stops.get(word[-1:])
+        if word.isalpha():
+            ids = self.encoder.letters(self.lead + word)
+        elif stop and word[:-1].isalpha():  # a token never spans letters and punctuation
+            ids = self[word[:-1]] + stop
         else:
-            ids = self.encode(self.lead + word)
+            ids = self.encoder.whole(self.lead + word)
         if len(self) >= CACHED_WORDS:
             self.clear()
         self[word] = ids
@@ -71,17 +81,24 @@ class TextEncoder:
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
-        self.dtype = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.whole = lambda text: np.array(
-            tokenizer.encode(text, add_special_tokens=False).ids, self.dtype
-        ).tobytes()
-        self.first, self.later = WordIds(self.whole, ""), WordIds(self.whole, " ")
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True
+        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.model, self.table = self.tokenizer.model, byte_letters()
+        self.first, self.later = WordIds(self, ""), WordIds(self, " ")
         self.line_break = self.whole("\n")
 
+    def whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+
+    def letters(self, word: str) -> bytes:
+        """Ids of letters with at most a space before them, which need no splitting first."""
+        spelled = word.encode().decode("latin-1").translate(self.table)
+        return np.array([token.id for token in self.model.tokenize(spelled)], self.dtype).tobytes()
+
     def __call__(self, text: str) -> bytes:
-        if UNUSUAL_SPACE.search(text):
+        doubled = any(pair in text for pair in ("  ", "\n\n", " \n", "\n "))
+        if doubled or text[:1].isspace() or text[-1:].isspace() or OTHER_SPACE.search(text):
             return self.whole(text)
         lines = []
         for line in text.split("\n"):

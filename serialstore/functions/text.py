@@ -21,7 +21,8 @@ def timestamp_text(ts: Column) -> Column:
     epoch), so it does not depend on the session time zone.
     """
     micros = F.unix_micros(ts)
-    seconds = F.floor(micros / F.lit(_MICROS_PER_SECOND))
+    # Dividing microseconds as doubles would round far dates up to the next second.
+    seconds = F.unix_seconds(ts)
     fraction = micros - seconds * F.lit(_MICROS_PER_SECOND)
     day = F.floor(seconds / F.lit(_SECONDS_PER_DAY))
     of_day = seconds - day * F.lit(_SECONDS_PER_DAY)

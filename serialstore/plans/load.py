@@ -16,16 +16,17 @@ order, the run-by-run result is computed for all runs at once: one range
 exchange to number arrivals, one aggregate per run, one per key, and joins on
 ``run_id`` and the key.  Nothing is sequential per run.
 
-Commits are restartable: each commit writes a new table segment and then a row
-in the table's load log (``_loads/<name>``) with the last run it applied.  A
-restarted load with the same name resumes after that run, reuses the recorded
-``start_after`` so that ids do not move, and skips any row whose id already
-reached the table (a commit that landed before its log row).
+A load name stands for one batch.  Before its first commit, a named load records the
+id it starts after and the batch's size and range; a call with another batch under
+that name is an error.  Each commit is one table segment whose name holds the load's
+name, the commit number and the last run applied, so data and progress appear
+together when the segment is finished.  A restarted load resumes after that run with
+the same ids; a segment that a stop left unfinished is never read.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
+import re
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -40,6 +41,7 @@ from serialstore.session import cut_lineage
 from serialstore.sources.tables import (
     append_segment,
     create_table,
+    finished_segments,
     is_missing_path,
     max_value,
     new_segment_name,
@@ -51,18 +53,15 @@ ORDER = "seq"
 RUN = "run_id"
 PROVENANCE = (RUN, ORDER)
 
-LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("load_name", T.StringType()),
-        T.StructField("commit_no", T.LongType()),
-        T.StructField("through_run", T.LongType()),
-        T.StructField("start_after", T.LongType()),
-        T.StructField("segment", T.StringType()),
-        T.StructField("committed_at", T.TimestampType()),
-    ]
+BATCH_SCHEMA = T.StructType(
+    [T.StructField(name, T.LongType()) for name in ("start_after", "rows", "first_seq", "last_seq")]
 )
 
 
+class LoadNameUsed(RuntimeError):
+    """A load name already stands for another batch."""
+
+
 class LoadRejected(RuntimeError):
     """A plain append found rows that break the table's key."""
 
@@ -140,30 +139,39 @@ class LoadResult:
     table_path: str
     segments: list[str]
 
-
-def _log_path(table_path: str, load_name: str) -> str:
-    return f"{table_path.rstrip('/')}/_loads/{load_name}"
+    @property
+    def last_id(self) -> int:
+        """The last id the load drew, also for rows it skipped: the next load may start after it."""
+        serial = self.plan.spec.serial or "id"
+        return max(self.plan.start_after, max_value(self.plan.arrivals, serial))
 
 
-def read_load_log(spark: SparkSession, table_path: str, load_name: str) -> DataFrame | None:
-    """The commits a named load recorded so far, or None if it never committed."""
+def _recorded_start(spark: SparkSession, table_path: str, name: str, batch: DataFrame, start_after: int) -> int:
+    """The id the named load starts after, recorded with its batch on the first call."""
+    path = f"{table_path.rstrip('/')}/_loads/{name}"
+    own = batch.agg(F.count(F.lit(1)), F.min(ORDER), F.max(ORDER)).collect()[0]
     try:
-        return spark.read.schema(LOG_SCHEMA).parquet(_log_path(table_path, load_name))
+        known = spark.read.schema(BATCH_SCHEMA).parquet(path).collect()
     except AnalysisException as err:
-        if is_missing_path(err):
-            return None
-        raise
-
-
-def _record_commit(
-    spark: SparkSession, table_path: str, load_name: str, commit_no: int, through_run: int,
-    start_after: int, segment: str,
-) -> None:
-    now = _dt.datetime.now(_dt.timezone.utc)
-    row = [(load_name, commit_no, through_run, start_after, segment, now)]
-    spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-        _log_path(table_path, load_name)
-    )
+        if not is_missing_path(err):
+            raise
+        known = []
+    if not known:
+        # A stop during this write leaves no row, and nothing has been loaded yet.
+        spark.createDataFrame([(start_after, *own)], BATCH_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+        return start_after
+    if tuple(known[0])[1:] != tuple(own):
+        raise LoadNameUsed(f"load {name!r} was started with another batch; give this one a name of its own")
+    return int(known[0]["start_after"])
+
+
+def _progress(spark: SparkSession, table_path: str, name: str) -> tuple[int, int | None]:
+    """(next commit number, last run applied) from the named load's finished segments."""
+    pattern = re.compile(re.escape(name) + r"\.commit(\d+)\.run(-?\d+)-[0-9a-f]+")
+    found = [m for m in map(pattern.fullmatch, finished_segments(spark, table_path) or []) if m]
+    if not found:
+        return 0, None
+    return max(int(m[1]) for m in found) + 1, max(int(m[2]) for m in found)
 
 
 def _commit_bounds(runs: DataFrame, commits: int | None) -> list[int]:
@@ -205,17 +213,13 @@ def load(
     create_table(spark, spec, table_path)
     serial = spec.serial or "id"
     name = load_name or new_segment_name("load")
-    log = read_load_log(spark, table_path, name)
-    done_through = None
-    commit_no = 0
     table = read_table(spark, spec, table_path)
-    if log is not None and log.count() > 0:
-        summary = log.agg(F.max("through_run"), F.min("start_after"), F.max("commit_no")).collect()[0]
-        done_through, recorded_start, last_commit = int(summary[0]), int(summary[1]), int(summary[2])
-        start_after = recorded_start
-        commit_no = last_commit + 1
     if start_after is None:
         start_after = max_value(table, serial)
+    commit_no, done_through = 0, None
+    if load_name:
+        start_after = _recorded_start(spark, table_path, name, batch, start_after)
+        commit_no, done_through = _progress(spark, table_path, name)
     stored = table.filter(F.col(serial) <= F.lit(start_after))
 
     plan = plan_load(spec, batch, load_runs, stored, start_after)
@@ -224,6 +228,7 @@ def load(
     if done_through is not None:
         pending = pending.filter(F.col(RUN) > F.lit(done_through))
         run_scope = run_scope.filter(F.col(RUN) > F.lit(done_through))
+        # Rows that reached the table in another way keep their ids and are not written again.
         landed = table.filter(F.col(serial) > F.lit(start_after)).select(serial)
         pending = pending.join(landed, on=serial, how="left_anti")
     if through_run is not None:
@@ -238,9 +243,8 @@ def load(
         chunk = pending.filter(F.col(RUN) <= F.lit(bound))
         if low is not None:
             chunk = chunk.filter(F.col(RUN) > F.lit(low))
-        segment = new_segment_name(f"{name}-{commit_no}")
+        segment = new_segment_name(f"{name}.commit{commit_no}.run{bound}")
         segments.append(append_segment(chunk, spec, table_path, segment=segment, extra=PROVENANCE))
-        _record_commit(spark, table_path, name, commit_no, bound, start_after, segment)
         commit_no += 1
         low = bound
     return LoadResult(rows=pending, plan=plan, table_path=table_path, segments=segments)

@@ -106,10 +106,9 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_signup_emails(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated number of distinct emails among the sign-ups (HyperLogLog++, 0.7% standard error)."""
-    return signups(spark, data_dir).agg(
-        F.approx_count_distinct("email", rsd=0.007).cast("double").alias("emails")
-    )
+    """Estimated number of distinct emails among the sign-ups (a sketch of 2^15 registers, below 1% standard error)."""
+    sketch = F.hll_sketch_agg("email", 15)
+    return signups(spark, data_dir).agg(F.hll_sketch_estimate(sketch).cast("double").alias("emails"))
 
 
 def users_reload_noop(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,10 +47,32 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def finished_segments(spark: SparkSession, path: str) -> list[str] | None:
+    """Names of the segments whose write has ended; None for a folder without segments."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return None
+    found = [s.getPath() for s in files.listStatus(folder) if s.getPath().getName().startswith(f"{SEGMENT}=")]
+    if not found:
+        return None
+    done = [p.getName() for p in found if files.exists(p.suffix("/_SUCCESS"))]
+    return sorted(name.removeprefix(f"{SEGMENT}=") for name in done)
+
+
+def _read_finished(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
+    """Rows of the finished segments: a stopped or running write shows none of its rows."""
+    segments = finished_segments(spark, path)
+    if segments == []:
+        return spark.createDataFrame([], schema)
+    paths = [path] if segments is None else [segment_path(path, name) for name in segments]
+    return spark.read.schema(schema).parquet(*paths)
+
+
 def read_table(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:
     """All rows of the table at ``path`` in ``spec``'s columns; a missing table is an error."""
     try:
-        df = spark.read.schema(spec.schema).parquet(path)
+        df = _read_finished(spark, spec.schema, path)
     except AnalysisException as err:
         if is_missing_path(err):
             raise TableMissingError(f"table {spec.name!r} does not exist at {path}") from err
@@ -64,7 +86,7 @@ PROVENANCE_FIELDS = [T.StructField("run_id", T.LongType()), T.StructField("seq",
 def read_table_with_provenance(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:
     """The table plus the ``run_id`` and ``seq`` each loaded row came from (null for other rows)."""
     schema = T.StructType(list(spec.schema.fields) + PROVENANCE_FIELDS)
-    df = spark.read.schema(schema).parquet(path)
+    df = _read_finished(spark, schema, path)
     return df.select(*spec.columns, "run_id", "seq")
 
 

@@ -34,6 +34,7 @@ from serialstore.session import cut_lineage
 from serialstore.sources.tables import (
     append_segment,
     create_table,
+    finished_segments,
     is_missing_path,
     max_value,
     new_segment_name,
@@ -85,7 +86,7 @@ def micro_batch_loader(
             state = (None, None, None, None)
         if state[0] is not None and batch_id <= state[0]:
             return
-        start_after = int(state[1]) if state[1] is not None else max_value(table, serial)
+        start_after = int(state[1]) if state[1] is not None else _first_start(spark, area, max_value(table, serial))
         numbered_so_far = int(state[2] or 0)
         max_seq = state[3]
 
@@ -105,9 +106,10 @@ def micro_batch_loader(
 
         base = start_after + numbered_so_far
         plan = plan_load(spec, arrivals, load_runs, table, base)
-        landed = table.filter(F.col(serial) > F.lit(base)).select(serial)
-        rows = plan.inserted.join(landed, on=serial, how="left_anti")
-        append_segment(rows, spec, table_path, new_segment_name(f"{name}-b{batch_id}"), extra=PROVENANCE)
+        # A stop between the segment and the log repeats this batch; its finished segment then stands.
+        segment = f"{name}-b{batch_id}"
+        if not any(s.rpartition("-")[0] == segment for s in finished_segments(spark, table_path) or []):
+            append_segment(plan.inserted, spec, table_path, new_segment_name(segment), extra=PROVENANCE)
         arrivals.select(ORDER).write.mode("append").parquet(f"{area}/seen")
         top = batch_max if max_seq is None else max(int(batch_max), int(max_seq))
         _log(spark, area, batch_id, start_after, new_count, top)
@@ -115,6 +117,17 @@ def micro_batch_loader(
     return apply
 
 
+def _first_start(spark: SparkSession, area: str, start_after: int) -> int:
+    """The id the stream starts after, recorded before its first rows are written."""
+    schema = T.StructType([T.StructField("start_after", T.LongType())])
+    known = _read_or_none(spark, schema, f"{area}/start")
+    row = known.agg(F.min("start_after")).collect()[0][0] if known is not None else None
+    if row is not None:
+        return int(row)
+    spark.createDataFrame([(start_after,)], schema).coalesce(1).write.mode("append").parquet(f"{area}/start")
+    return start_after
+
+
 def _log(spark: SparkSession, area: str, batch_id: int, start_after: int, new: int, max_seq) -> None:
     now = _dt.datetime.now(_dt.timezone.utc)
     row = [(int(batch_id), int(start_after), int(new), None if max_seq is None else int(max_seq), now)]

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from serialstore.plans.load import LoadRejected, load, plain_append
+from serialstore.plans.load import LoadNameUsed, LoadRejected, load, plain_append
 from serialstore.plans.signups import concurrent_signup_load
 from serialstore.plans.visits import concurrent_visit_append, first_start_seed
 from serialstore.sources.tables import (
@@ -196,3 +197,30 @@ def test_concurrent_visit_writers_write_every_run_once(spark):
     got = read_table(spark, VISITS, path).collect()
     assert sorted(r.message for r in got) == sorted(f"m{i}" for i in range(1, 30))
     assert len({r.id for r in got}) == 29
+
+
+def test_a_load_name_stands_for_one_batch(spark, tmp_path):
+    path = str(tmp_path / "users")
+    load(spark, USERS, _seed_batch(spark), _runs(spark, 1), path, load_name="nightly")
+    before = _users(spark, path)
+    other = _seed_batch(spark).withColumn("seq", F.col("seq") + 100)
+    with pytest.raises(LoadNameUsed):
+        load(spark, USERS, other, _runs(spark, 1), path, load_name="nightly")
+    assert _users(spark, path) == before
+
+
+def test_stops_around_a_commit_change_nothing(spark, tmp_path):
+    whole, stopped = str(tmp_path / "whole"), str(tmp_path / "stopped")
+    load(spark, USERS, _seed_batch(spark), _runs(spark, 1), whole, load_name="a")
+    result = load(spark, USERS, _seed_batch(spark), _runs(spark, 1), stopped, load_name="a")
+    columns = [c for c in USERS.columns]
+    plain = lambda path: [tuple(r[c] for c in columns) for r in _users(spark, path)]
+    assert result.last_id >= max(r[0] for r in plain(whole))
+    # After the commit: a restart finds it finished.
+    load(spark, USERS, _seed_batch(spark), _runs(spark, 1), stopped, load_name="a")
+    assert plain(stopped) == plain(whole)
+    # During the commit: without its end mark the segment is not read, and a restart writes it again.
+    (Path(result.segments[0]) / "_SUCCESS").unlink()
+    assert plain(stopped) == []
+    load(spark, USERS, _seed_batch(spark), _runs(spark, 1), stopped, load_name="a")
+    assert plain(stopped) == plain(whole)

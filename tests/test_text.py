@@ -53,3 +53,8 @@ def test_report_line_null_age_and_long_values(spark):
     df = spark.createDataFrame([row], "id BIGINT, n STRING, e STRING, a INT")
     line = df.select(fixed_width_line([F.col("id"), F.col("n"), F.col("e"), F.col("a")])).collect()[0][0]
     assert line == "1234  " + "x" * 25 + " " + "e@x".ljust(22) + "    "
+
+
+def test_last_microsecond_of_the_last_year(spark):
+    row = spark.sql("select timestamp'9999-12-31 23:59:59.999999' as t").select(timestamp_text(F.col("t"))).head()
+    assert row[0] == "9999-12-31 23:59:59.999999+00:00"

@@ -96,10 +96,10 @@ def mix_documents(
     """Mix ``docs`` (doc_id, text, source, ..) to cyclic source weights.
 
     The total budget is ``share`` of all words.  Returns each row's columns but the
-    text, with size, source_size, target, copies and taken.
+    text, with size, source_size, target, copies and taken; columns named so are replaced.
     """
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    named = docs.withColumns(
+    named = docs.drop("source_size", "target", "copies", "taken").withColumns(
         {"size": words, "_order": F.xxhash64("doc_id", F.lit(seed)), "_arrival": F.monotonically_increasing_id()}
     )
     queued = work.save(named.drop("text"))

@@ -117,8 +117,8 @@ def inverse_scatter(scatter: pd.Series) -> pd.Series:
 
 def distance(point: str = "_point") -> Column:
     """Squared Mahalanobis distance of a text from its group's centre."""
-    off = [F.col(point)[i] - F.col("centre")[i] for i in range(DIMS)]
-    terms = [off[i] * off[j] * F.col("inverse")[i * DIMS + j] for i in range(DIMS) for j in range(DIMS)]
+    off = [F.col(point)[i] - F.col("_centre")[i] for i in range(DIMS)]
+    terms = [off[i] * off[j] * F.col("_inverse")[i * DIMS + j] for i in range(DIMS) for j in range(DIMS)]
     return sum(terms[1:], terms[0])
 
 
@@ -126,8 +126,8 @@ def _estimate(points: DataFrame, scale: float) -> DataFrame:
     """Mean and scatter of each group's points."""
     x = [F.col("_point")[i] for i in range(DIMS)]
     scatter = [F.coalesce(F.covar_pop(a, b), F.lit(0.0)) * scale for a in x for b in x]
-    grouped = points.groupBy("_group").agg(F.array(*map(F.avg, x)).alias("centre"), F.array(*scatter).alias("_scatter"))
-    return grouped.select("_group", "centre", inverse_scatter("_scatter").alias("inverse"))
+    grouped = points.groupBy("_group").agg(F.array(*map(F.avg, x)).alias("_centre"), F.array(*scatter).alias("_scatter"))
+    return grouped.select("_group", "_centre", inverse_scatter("_scatter").alias("_inverse"))
 
 
 def robust_models(points: DataFrame, work: WorkTables) -> DataFrame:
@@ -146,8 +146,8 @@ def robust_models(points: DataFrame, work: WorkTables) -> DataFrame:
     models = work.save(
         quartiles.select(
             "_group",
-            F.array(*[F.col(f"q{i}")[1] for i in range(DIMS)]).alias("centre"),
-            inverse_scatter(F.array(*start)).alias("inverse"),
+            F.array(*[F.col(f"q{i}")[1] for i in range(DIMS)]).alias("_centre"),
+            inverse_scatter(F.array(*start)).alias("_inverse"),
         )
     )
     for _ in range(STEPS):
@@ -174,10 +174,10 @@ def judge_texts(measured: DataFrame, work: WorkTables) -> DataFrame:
     # The group and model tables have a row per language and source and are read from
     # files, so Spark broadcasts them by size and splits large groups otherwise.
     models = robust_models(sound.select("_own", "_point").join(groups, "_own").select("_group", "_point"), work)
-    near = groups.join(models, "_group").select("_own", "centre", "inverse")
+    near = groups.join(models, "_group").select("_own", "_centre", "_inverse")
     judged = counted.join(work.save(near), "_own", "left")
     kept = ~F.col("_failed") & (distance() <= MAX_DISTANCE)
-    return judged.withColumn("_kept", F.coalesce(kept, F.lit(False))).drop("_own", "_point", "centre", "inverse")
+    return judged.withColumn("_kept", F.coalesce(kept, F.lit(False))).drop("_own", "_point", "_centre", "_inverse")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
@@ -84,7 +85,9 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.typecode = self.dtype.char
         self.model, self.table = self.tokenizer.model, byte_letters()
+        self.space = self.table[ord(" ")]
         self.first, self.later = WordIds(self, ""), WordIds(self, " ")
         self.line_break = self.whole("\n")
 
@@ -93,8 +96,11 @@ class TextEncoder:
 
     def letters(self, word: str) -> bytes:
         """Ids of letters with at most a space before them, which need no splitting first."""
-        spelled = word.encode().decode("latin-1").translate(self.table)
-        return np.array([token.id for token in self.model.tokenize(spelled)], self.dtype).tobytes()
+        if word.isascii():
+            spelled = word.replace(" ", self.space)
+        else:
+            spelled = word.encode().decode("latin-1").translate(self.table)
+        return array(self.typecode, [token.id for token in self.model.tokenize(spelled)]).tobytes()
 
     def __call__(self, text: str) -> bytes:
         doubled = any(pair in text for pair in ("  ", "\n\n", " \n", "\n "))

@@ -4,7 +4,7 @@ Parquet keeps no NOT NULL, primary key or unique constraint, so a table written
 by other tools can hold rows a load would never have produced.  The audit
 reports one row per (id, rule) broken with the number of rows involved.  All
 counts are partial-then-final aggregates; the repeated-key rule joins rows to
-the (small) set of repeated keys, which AQE splits if one key is very hot.
+the repeated keys, written first so that Spark can split a very hot one.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from serialstore.session import cut_lineage
 from serialstore.spec import TableSpec
 
 
@@ -49,7 +50,7 @@ def constraint_audit(df: DataFrame, spec: TableSpec) -> DataFrame:
         )
         repeated_key_rows = (
             df.select(serial, key)
-            .join(repeated_keys, on=key, how="left_semi")
+            .join(cut_lineage(repeated_keys), on=key, how="left_semi")
             .groupBy(serial)
             .agg(F.count(F.lit(1)).alias("rows"))
             .select(serial, F.lit(f"{key}_repeated").alias("rule"), "rows")

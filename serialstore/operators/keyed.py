@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from serialstore.session import cut_lineage
+
 
 def first_per_key(df: DataFrame, key: str, order_cols: list[str]) -> DataFrame:
     """The earliest row per non-null ``key`` by ``order_cols``; null-key rows all pass."""
@@ -38,7 +40,8 @@ def key_conflicts(candidates: DataFrame, stored: DataFrame, key: str, order_cols
     """Candidates that insert-if-absent skips, with ``reason`` 'stored' or 'repeated'.
 
     Per key (one small row each): the id of the first arrival and whether the key
-    is stored.  Joined back on the key; AQE splits a hot key's partition.
+    is stored.  They are written before the join back: only then can Spark split the
+    partition of a key with very many rows.
     """
     keyed = candidates.filter(F.col(key).isNotNull())
     carried = order_cols + ([id_col] if id_col not in order_cols else [])
@@ -47,6 +50,7 @@ def key_conflicts(candidates: DataFrame, stored: DataFrame, key: str, order_cols
     per_key = per_key.join(stored_keys, on=key, how="left").select(
         key, F.col(f"_first.{id_col}").alias("_first_id"), F.coalesce("_stored", F.lit(False)).alias("_stored")
     )
+    per_key = cut_lineage(per_key)
     joined = keyed.join(per_key, on=key, how="inner")
     skipped = joined.filter(F.col("_stored") | (F.col(id_col) != F.col("_first_id")))
     return skipped.withColumn("reason", F.when(F.col("_stored"), F.lit("stored")).otherwise(F.lit("repeated")))

@@ -14,6 +14,8 @@ folder before positions are read from it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,15 +63,16 @@ def with_serial(
     id_col: str = "id",
     partitions: int | None = None,
     dedupe: bool = False,
+    save: Callable[[DataFrame], DataFrame] = cut_lineage,
 ) -> DataFrame:
     """Number the rows ``start_after + 1, start_after + 2, ...`` in ascending ``order_col``.
 
     ``order_col`` must be unique in ``df``, or ``dedupe`` must be set: rows with
     an equal ``order_col`` are then copies and only one of them is kept.  The result
     is dense and increases with ``order_col``; it is read from a table written
-    once, so it is stable under recomputation and may feed several downstream jobs.
+    once by ``save``, so it is stable under recomputation and may feed several downstream jobs.
     """
-    tagged = cut_lineage(
+    tagged = save(
         _ranged(df, order_col, partitions, dedupe).withColumn(_TAG, F.monotonically_increasing_id())
     )
     offsets = _partition_offsets(tagged, None)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from serialstore.operators.audit import constraint_audit
 from serialstore.operators.checks import run_verdicts
 from serialstore.plans.common import given_table, load_runs, signups, visit_arrivals
-from serialstore.plans.load import RUN, LoadPlan, checked_arrivals, plan_load
+from serialstore.plans.load import RUN, LoadPlan, checked_arrivals, one_per_arrival, plan_load
+from serialstore.session import cut_lineage
 from serialstore.sources.tables import max_value
 from serialstore.spec import USERS, VISITS, TableSpec
 
@@ -29,7 +30,9 @@ def run_accounts(plan: LoadPlan) -> DataFrame:
 
 def _plan_for(spark: SparkSession, data_dir: str, spec: TableSpec, batch: DataFrame) -> LoadPlan:
     stored = given_table(spark, spec, data_dir)
-    return plan_load(spec, batch, load_runs(spark, data_dir), stored, max_value(stored, spec.serial or "id"))
+    keys = (spec.key,) if spec.key else ()
+    start = max_value(stored, spec.serial or "id")
+    return plan_load(spec, batch, load_runs(spark, data_dir), stored, start, columns=keys)
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +80,8 @@ def users_email_case_collisions(spark: SparkSession, data_dir: str) -> DataFrame
 
     Such rows are legal (keys compare exactly) but usually the same person; one
     row per user involved: email_folded (lower-cased), id, email, and how many
-    stored users share the folded email.  The folded groups are a partial
-    aggregate joined back on the folded key.
+    stored users share the folded email.  The folded groups are written before they
+    are joined back, so that Spark can split a very large one.
     """
     users = given_table(spark, USERS, data_dir).select("id", "email", F.lower("email").alias("email_folded"))
     groups = (
@@ -87,7 +90,7 @@ def users_email_case_collisions(spark: SparkSession, data_dir: str) -> DataFrame
         .filter(F.col("spellings") >= 2)
         .select("email_folded", "users")
     )
-    return users.join(groups, on="email_folded").select("email_folded", "id", "email", F.col("users").cast("long"))
+    return users.join(cut_lineage(groups), on="email_folded").select("email_folded", "id", "email", F.col("users").cast("long"))
 
 
 def visits_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,10 +99,10 @@ def visits_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per such arrival (distinct seq): seq, run_id, created_at, started_at
     and late_seconds (the gap between the two in whole seconds, rounded down).
     """
-    arrivals = visit_arrivals(spark, data_dir).dropDuplicates(["seq"]).filter(F.col("created_at").isNotNull())
+    arrivals = visit_arrivals(spark, data_dir).select("seq", RUN, "created_at")
     runs = load_runs(spark, data_dir).select(RUN, "started_at")
     joined = arrivals.join(runs, on=RUN)
-    late = joined.filter(F.col("created_at") < F.col("started_at"))
+    late = one_per_arrival(joined.filter(F.col("created_at") < F.col("started_at")))
     return late.select(
         "seq",
         RUN,

@@ -22,6 +22,9 @@ that name is an error.  Each commit is one table segment whose name holds the lo
 name, the commit number and the last run applied, so data and progress appear
 together when the segment is finished.  A restarted load resumes after that run with
 the same ids; a segment that a stop left unfinished is never read.
+
+A load claims its table first, so loads that start together run one after the other,
+each against the keys and ids that the one before it left.
 """
 
 from __future__ import annotations
@@ -35,10 +38,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from serialstore.operators.checks import apply_cuts, run_verdicts, with_violations
-from serialstore.operators.keyed import insert_if_absent
+from serialstore.operators.keyed import insert_if_absent, unique_key_report
 from serialstore.operators.serial import with_serial
-from serialstore.session import cut_lineage
+from serialstore.session import WorkTables
+from serialstore.sources.claims import WAIT_SECONDS, Claim, table_claim
 from serialstore.sources.tables import (
+    PROVENANCE_FIELDS,
     append_segment,
     create_table,
     finished_segments,
@@ -79,9 +84,17 @@ def with_missing_columns(batch: DataFrame, spec: TableSpec) -> DataFrame:
     return batch
 
 
-def checked_arrivals(batch: DataFrame, spec: TableSpec) -> DataFrame:
-    """One row per arrival with the trailing-space cut applied and a ``bad`` flag."""
-    return with_violations(apply_cuts(one_per_arrival(with_missing_columns(batch, spec)), spec), spec)
+def checked_rows(batch: DataFrame, spec: TableSpec) -> DataFrame:
+    """The batch's rows with the trailing-space cut applied and a ``bad`` flag."""
+    return with_violations(apply_cuts(with_missing_columns(batch, spec), spec), spec)
+
+
+def checked_arrivals(batch: DataFrame, spec: TableSpec, *keep: str) -> DataFrame:
+    """One row per arrival: ``seq``, ``run_id``, the ``keep`` columns and the ``bad`` flag.
+
+    Rows are checked before copies collapse, so only these columns are shuffled.
+    """
+    return one_per_arrival(checked_rows(batch, spec).select(ORDER, RUN, *keep, "bad"))
 
 
 @dataclass
@@ -101,49 +114,57 @@ def plan_load(
     load_runs: DataFrame,
     stored: DataFrame,
     start_after: int,
+    work: WorkTables | None = None,
+    columns: tuple[str, ...] | None = None,
 ) -> LoadPlan:
-    """Plan a load of ``batch`` into a table whose current rows are ``stored``."""
-    numbered = with_serial(with_missing_columns(batch, spec), ORDER, start_after, spec.serial or "id", dedupe=True)
-    arrivals = with_violations(apply_cuts(numbered, spec), spec)
+    """Plan a load of ``batch`` into a table whose current rows are ``stored``.
+
+    ``work`` keeps the numbered arrivals and the run verdicts; the plan reads them until
+    it is dropped.  ``columns`` limits the table columns carried to those the caller reads.
+    """
+    work = work or WorkTables(batch.sparkSession, spec.name)
+    serial = spec.serial or "id"
+    table_cols = [c for c in spec.columns if c != serial and (columns is None or c in columns)]
+    checked = checked_rows(batch, spec).select(RUN, ORDER, *table_cols, "bad")
+    arrivals = with_serial(checked, ORDER, start_after, serial, dedupe=True, save=work.save)
 
-    verdicts = run_verdicts(arrivals)
     run_times = load_runs.select(RUN, "started_at")
-    runs = verdicts.join(run_times, on=RUN, how="left")
+    # Read back from a table, the verdicts are a plain join side, so Spark can split a run with very many rows.
+    runs = work.save(run_verdicts(arrivals).join(run_times, on=RUN, how="left"))
 
     accepted_runs = runs.filter(F.col("accepted")).select(RUN, "started_at")
     accepted = arrivals.join(accepted_runs, on=RUN, how="inner")
-    for name in spec.load_time:
-        current = F.col(name) if name in accepted.columns else F.lit(None).cast(T.TimestampType())
-        accepted = accepted.withColumn(name, F.coalesce(current, F.col("started_at")))
-
-    serial = spec.serial or "id"
-    table_cols = [c for c in spec.columns if c != serial]
-    for name in table_cols:
-        if name not in accepted.columns:
-            accepted = accepted.withColumn(name, F.lit(None))
+    for name in set(spec.load_time) & set(table_cols):
+        accepted = accepted.withColumn(name, F.coalesce(name, "started_at"))
     candidates = accepted.select(serial, RUN, ORDER, *table_cols)
     if spec.key:
         candidates = insert_if_absent(candidates, stored, spec.key, [RUN, ORDER])
 
-    typed = [F.col(f.name).try_cast(f.dataType).alias(f.name) for f in spec.schema.fields if f.name != serial]
+    typed = [F.col(f.name).try_cast(f.dataType).alias(f.name) for f in spec.schema.fields if f.name in table_cols]
     inserted = candidates.select(serial, RUN, ORDER, *typed)
     return LoadPlan(spec=spec, start_after=start_after, arrivals=arrivals, runs=runs, inserted=inserted)
 
 
 @dataclass
 class LoadResult:
-    """What a load appended (read from a written table, so it reads the same after the write)."""
+    """What a load appended.
+
+    ``rows`` reads the segments that the load wrote.  ``last_id`` is the last id it drew,
+    also for rows it skipped: the next load may start after it.
+    """
 
     rows: DataFrame
-    plan: LoadPlan
+    last_id: int
     table_path: str
     segments: list[str]
 
-    @property
-    def last_id(self) -> int:
-        """The last id the load drew, also for rows it skipped: the next load may start after it."""
-        serial = self.plan.spec.serial or "id"
-        return max(self.plan.start_after, max_value(self.plan.arrivals, serial))
+
+def _written_rows(spark: SparkSession, spec: TableSpec, segments: list[str]) -> DataFrame:
+    """Rows of the given segments: id, run_id, seq and the table's other columns."""
+    schema = T.StructType(list(spec.schema.fields) + PROVENANCE_FIELDS)
+    rows = spark.read.schema(schema).parquet(*segments) if segments else spark.createDataFrame([], schema)
+    serial = spec.serial or "id"
+    return rows.select(serial, RUN, ORDER, *[c for c in spec.columns if c != serial])
 
 
 def _recorded_start(spark: SparkSession, table_path: str, name: str, batch: DataFrame, start_after: int) -> int:
@@ -200,6 +221,7 @@ def load(
     start_after: int | None = None,
     commits: int | None = None,
     through_run: int | None = None,
+    claim_wait: float = WAIT_SECONDS,
 ) -> LoadResult:
     """Load ``batch`` into the table at ``table_path`` and return the rows appended.
 
@@ -209,20 +231,48 @@ def load(
     (a later call with the same ``load_name`` resumes).  ``start_after`` defaults
     to the table's highest id, or to the value recorded by an earlier, interrupted
     call of the same named load.
+
+    Other loads wait up to ``claim_wait`` seconds for the table.  A named load that
+    stops between its first and last commit keeps it until that load is resumed,
+    since the ids it still needs are taken.
     """
     create_table(spark, spec, table_path)
-    serial = spec.serial or "id"
     name = load_name or new_segment_name("load")
+    work = WorkTables(spark, name)
+    with table_claim(spark, table_path, name, claim_wait) as claim:
+        try:
+            return _load(spark, spec, batch, load_runs, table_path, claim, work, name, load_name is not None,
+                         start_after, commits, through_run)
+        finally:
+            work.drop()
+
+
+def _load(
+    spark: SparkSession,
+    spec: TableSpec,
+    batch: DataFrame,
+    load_runs: DataFrame,
+    table_path: str,
+    claim: Claim,
+    work: WorkTables,
+    name: str,
+    named: bool,
+    start_after: int | None,
+    commits: int | None,
+    through_run: int | None,
+) -> LoadResult:
+    """The part of :func:`load` that needs the table for itself."""
+    serial = spec.serial or "id"
     table = read_table(spark, spec, table_path)
     if start_after is None:
         start_after = max_value(table, serial)
     commit_no, done_through = 0, None
-    if load_name:
+    if named:
         start_after = _recorded_start(spark, table_path, name, batch, start_after)
         commit_no, done_through = _progress(spark, table_path, name)
     stored = table.filter(F.col(serial) <= F.lit(start_after))
 
-    plan = plan_load(spec, batch, load_runs, stored, start_after)
+    plan = plan_load(spec, batch, load_runs, stored, start_after, work)
     pending = plan.inserted
     run_scope = plan.runs
     if done_through is not None:
@@ -234,9 +284,10 @@ def load(
     if through_run is not None:
         pending = pending.filter(F.col(RUN) <= F.lit(through_run))
         run_scope = run_scope.filter(F.col(RUN) <= F.lit(through_run))
-    pending = cut_lineage(pending)
-
     bounds = _commit_bounds(run_scope, commits)
+    if len(bounds) > 1:
+        pending = work.save(pending)
+    partial = through_run is not None and not plan.runs.filter(F.col(RUN) > F.lit(through_run)).isEmpty()
     segments: list[str] = []
     low = done_through
     for bound in bounds:
@@ -245,26 +296,44 @@ def load(
             chunk = chunk.filter(F.col(RUN) > F.lit(low))
         segment = new_segment_name(f"{name}.commit{commit_no}.run{bound}")
         segments.append(append_segment(chunk, spec, table_path, segment=segment, extra=PROVENANCE))
+        claim.hold = named
         commit_no += 1
         low = bound
-    return LoadResult(rows=pending, plan=plan, table_path=table_path, segments=segments)
-
-
-def check_unique_append(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """Keys a plain append would repeat; see :func:`plain_append`."""
-    from serialstore.operators.keyed import unique_key_report
-
-    return unique_key_report(rows, stored, key)
+    last_id = max(start_after, max_value(plan.arrivals, serial))
+    claim.hold = partial
+    return LoadResult(_written_rows(spark, spec, segments), last_id, table_path, segments)
 
 
 def plain_append(
-    spark: SparkSession, spec: TableSpec, rows: DataFrame, table_path: str
+    spark: SparkSession, spec: TableSpec, rows: DataFrame, table_path: str, order_by: str | None = None
 ) -> str:
-    """Append ``rows`` with no conflict rule: fails as a whole if any key would repeat."""
+    """Append ``rows`` as one insert without a conflict rule; returns the segment written.
+
+    Rows that name no id draw the next ones, in the order of the unique column ``order_by``
+    if given.  Omitted columns are null, but for load times, which take the current time.
+    The append fails as a whole, and writes nothing, if a row breaks a rule of the table
+    or would repeat an id or a key.
+    """
     create_table(spark, spec, table_path)
-    table = read_table(spark, spec, table_path)
-    if spec.key:
-        report = check_unique_append(rows, table, spec.key)
-        if report.limit(1).count() > 0:
-            raise LoadRejected(f"append would repeat {spec.key} values already stored or given twice")
-    return append_segment(rows, spec, table_path)
+    serial = spec.serial or "id"
+    work = WorkTables(spark, f"append-{spec.name}")
+    with table_claim(spark, table_path, new_segment_name("append")):
+        try:
+            table = read_table(spark, spec, table_path)
+            checked = checked_rows(rows, spec)
+            for name in spec.load_time:
+                checked = checked.withColumn(name, F.coalesce(F.col(name).cast("timestamp"), F.current_timestamp()))
+            if serial in rows.columns:
+                checked = work.save(checked.withColumn("bad", F.col("bad") | F.col(serial).isNull()))
+            else:
+                place = F.col(order_by) if order_by else F.monotonically_increasing_id()
+                placed = checked.withColumn("_place", place)
+                checked = with_serial(placed, "_place", max_value(table, serial), serial, save=work.save)
+            if not checked.filter("bad").isEmpty():
+                raise LoadRejected(f"append breaks a rule of {spec.name}")
+            for key in filter(None, (serial if serial in rows.columns else None, spec.key)):
+                if not unique_key_report(checked, table, key).isEmpty():
+                    raise LoadRejected(f"append would repeat {key} values already stored or given twice")
+            return append_segment(checked, spec, table_path)
+        finally:
+            work.drop()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from serialstore.functions.text import USERS_REPORT_LAYOUT, USERS_REPORT_RULE, fixed_width_line
 from serialstore.operators.checks import apply_cuts, run_verdicts, violations
-from serialstore.operators.keyed import insert_if_absent, key_conflicts, unique_key_report
+from serialstore.operators.keyed import key_conflicts, unique_key_report
 from serialstore.operators.reads import ordered, row_count
 from serialstore.operators.serial import with_serial
 from serialstore.plans.common import (
@@ -26,16 +26,14 @@ from serialstore.plans.common import (
 )
 from serialstore.plans.load import (
     ORDER,
-    PROVENANCE,
     RUN,
     LoadResult,
     checked_arrivals,
     load,
     one_per_arrival,
-    plan_load,
 )
 from serialstore.session import cut_lineage, workspace
-from serialstore.sources.tables import append_segment, max_value, new_segment_name, read_table
+from serialstore.sources.tables import max_value, read_table
 from serialstore.spec import USERS
 
 INSERTED_COLUMNS = ["id", "run_id", "seq", "full_name", "email", "age", "created_at"]
@@ -81,19 +79,23 @@ def serial_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def signup_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per (arrival, users rule it breaks)."""
-    return violations(one_per_arrival(signups(spark, data_dir)), USERS, keep=(ORDER, RUN))
+    """One row per (arrival, users rule it breaks); only rows that break one are shuffled."""
+    return violations(signups(spark, data_dir), USERS, keep=(ORDER, RUN)).dropDuplicates([ORDER, "rule"])
 
 
-def _accepted_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    arrivals = checked_arrivals(signups(spark, data_dir), USERS)
-    accepted_runs = run_verdicts(arrivals).filter("accepted").select(RUN)
-    return arrivals.join(accepted_runs, on=RUN, how="left_semi")
+def accepted_arrivals(batch: DataFrame, *keep: str) -> DataFrame:
+    """One row per arrival of the runs that a sign-up load accepts: run_id, seq and ``keep``.
+
+    The accepted runs are written before the join: only then can Spark split a very large run.
+    """
+    arrivals = checked_arrivals(batch, USERS, *keep)
+    accepted_runs = cut_lineage(run_verdicts(checked_arrivals(batch, USERS)).filter("accepted").select(RUN))
+    return arrivals.join(accepted_runs, on=RUN, how="left_semi").select(RUN, ORDER, *keep)
 
 
 def email_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid arrivals the load skips: email stored already, or inserted by an earlier arrival."""
-    accepted = _accepted_arrivals(spark, data_dir).select(RUN, ORDER, "email")
+    accepted = accepted_arrivals(signups(spark, data_dir), "email")
     stored = given_table(spark, USERS, data_dir)
     skipped = key_conflicts(accepted, stored, "email", [RUN, ORDER], ORDER)
     return skipped.select(ORDER, "email", "reason")
@@ -138,32 +140,21 @@ def users_load_restart(spark: SparkSession, data_dir: str, commits: int = 8) ->
 def concurrent_signup_load(
     spark: SparkSession, batch: DataFrame, runs: DataFrame, users_path: str, writers: int = 4
 ) -> list[str]:
-    """Load sign-ups with ``writers`` concurrent writers, each owning a slice of the emails.
+    """Run ``writers`` loads of one batch at the same time, each with its own slice of the emails.
 
-    Every email hashes to exactly one writer, so no two writers can insert the
-    same email and each email's first arrival is seen by its owner.  Ids and run
-    verdicts come from one shared plan written once.  Each writer commits its
-    own table segment, so writers never touch each other's files.
+    The loads start together and know nothing of each other; each claims the table in
+    turn and draws its ids after those it finds.  An email belongs to one slice, so its
+    first arrival is inserted whichever load comes first.  Runs are judged whole before
+    the batch is cut.
     """
-    table = read_table(spark, USERS, users_path)
-    start = max_value(table, "id")
-    plan = plan_load(USERS, batch, runs, table.limit(0), start)
-    accepted = cut_lineage(
-        plan.arrivals.join(plan.runs.filter("accepted").select(RUN, "started_at"), on=RUN)
-        .withColumn("created_at", F.col("started_at"))
-        .withColumn("age", F.col("age").try_cast("int"))
-        .select("id", RUN, ORDER, "full_name", "email", "age", "created_at")
-    )
+    accepted = cut_lineage(accepted_arrivals(batch, "full_name", "email", "age"))
     owner = F.pmod(F.xxhash64("email"), F.lit(writers))
 
-    def write(w: int) -> str:
-        mine = accepted.filter(owner == w)
-        stored = table.filter(owner == w)
-        rows = insert_if_absent(mine, stored, "email", [RUN, ORDER])
-        return append_segment(rows, USERS, users_path, new_segment_name(f"writer{w}"), extra=PROVENANCE)
+    def write(w: int) -> list[str]:
+        return load_signups(spark, accepted.filter(owner == w), runs, users_path).segments
 
     with ThreadPoolExecutor(max_workers=writers) as pool:
-        return list(pool.map(write, range(writers)))
+        return [segment for segments in pool.map(write, range(writers)) for segment in segments]
 
 
 def users_concurrent_loads(spark: SparkSession, data_dir: str) -> DataFrame:

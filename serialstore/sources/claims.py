@@ -1,0 +1,115 @@
+"""One writer at a time: a load claims its table before it reads the highest id and the keys.
+
+Claims are numbered files in the table's ``_claims`` folder.  Claim n + 1 can only be
+taken once claim n is done, by creating a file that must not exist yet, so of two
+writers exactly one gets it and the other waits.  A claim that a stopped load left
+behind is taken over when the load of the same name starts again.
+"""
+
+from __future__ import annotations
+
+import threading
+import time
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import SparkSession
+
+WAIT_SECONDS = 3600.0
+POLL_SECONDS = 0.2
+
+# Claims that loads of this process are using: a second load of the same name waits for them, too.
+_in_use: set[str] = set()
+_lock = threading.Lock()
+
+
+class TableClaimed(RuntimeError):
+    """Another load kept the table for longer than the caller wanted to wait."""
+
+
+@dataclass
+class Claim:
+    """``hold`` keeps the claim after the block ends, for a load that is to be resumed."""
+
+    hold: bool = False
+
+
+class _Folder:
+    """Small text files that are created once and never changed."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._folder = self._path(path)
+        self._files = self._folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._files.mkdirs(self._folder)
+        self._io = spark.sparkContext._jvm.org.apache.commons.io.IOUtils
+
+    def names(self) -> set[str]:
+        return {status.getPath().getName() for status in self._files.listStatus(self._folder)}
+
+    def read(self, name: str) -> str:
+        stream = self._files.open(self._path(self._folder, name))
+        try:
+            return self._io.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def create(self, name: str, text: str) -> bool:
+        """Create the file; False if it is there already."""
+        path = self._path(self._folder, name)
+        if self._files.getUri().getScheme() == "file":  # Hadoop checks and creates local files in two steps
+            try:
+                with open(path.toUri().getPath(), "x", encoding="utf-8") as file:
+                    file.write(text)
+            except FileExistsError:
+                return False
+            return True
+        try:
+            stream = self._files.create(path, False)
+        except Py4JJavaError:
+            if self._files.exists(path):
+                return False
+            raise
+        stream.write(bytearray(text.encode()))
+        stream.close()
+        return True
+
+
+def _take(folder: _Folder, table_path: str, owner: str, wait: float) -> tuple[int, bool]:
+    """(claim number, whether a stopped load of the same name had left it)."""
+    deadline = time.monotonic() + wait
+    while True:
+        names = folder.names()
+        last = max((int(name) for name in names if name.isdigit()), default=0)
+        holder = folder.read(str(last)) if last and f"{last}.done" not in names else None
+        number = last if holder == owner else last + 1
+        if holder in (None, owner):
+            key = f"{table_path}/{number}"
+            with _lock:
+                if key not in _in_use and (holder == owner or folder.create(str(number), owner)):
+                    _in_use.add(key)
+                    return number, holder == owner
+        if time.monotonic() > deadline:
+            raise TableClaimed(f"load {holder!r} holds the table {table_path}; start it again if it has stopped")
+        time.sleep(POLL_SECONDS)
+
+
+@contextmanager
+def table_claim(spark: SparkSession, table_path: str, owner: str, wait: float = WAIT_SECONDS) -> Iterator[Claim]:
+    """Keep other writers from the table while the block runs.
+
+    A claim taken over from a stopped load stays held until the block clears ``hold``.
+    """
+    table_path = table_path.rstrip("/")
+    folder = _Folder(spark, f"{table_path}/_claims")
+    number, resumed = _take(folder, table_path, owner, wait)
+    claim = Claim(hold=resumed)
+    try:
+        yield claim
+    finally:
+        if not claim.hold:
+            folder.create(f"{number}.done", owner)
+        with _lock:
+            _in_use.discard(f"{table_path}/{number}")

@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 
 from serialstore.plans.load import ORDER, PROVENANCE, plan_load
 from serialstore.session import cut_lineage
+from serialstore.sources.claims import table_claim
 from serialstore.sources.tables import (
     append_segment,
     create_table,
@@ -73,6 +74,12 @@ def micro_batch_loader(
     """The ``foreachBatch`` function that applies one micro-batch of arrivals to the table."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        # Batch loads and other streams wait while a micro-batch draws ids and checks keys.
+        with table_claim(batch.sparkSession, table_path, f"stream-{name}") as claim:
+            claim.hold = False
+            load_batch(batch, batch_id)
+
+    def load_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         area = _area(table_path, name)
         log = _read_or_none(spark, STREAM_LOG, f"{area}/log")

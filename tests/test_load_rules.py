@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from serialstore.plans.load import LoadNameUsed, LoadRejected, load, plain_append
+from serialstore.plans.load import LoadNameUsed, LoadRejected, load, plain_append, plan_load
 from serialstore.plans.signups import concurrent_signup_load
 from serialstore.plans.visits import concurrent_visit_append, first_start_seed
+from serialstore.session import shared_dir
+from serialstore.sources.claims import TableClaimed
 from serialstore.sources.tables import (
     TableExistsError,
     TableMissingError,
@@ -19,7 +22,7 @@ from serialstore.sources.tables import (
     create_table,
     read_table,
 )
-from serialstore.spec import LOAD_RUNS, SIGNUP_BATCH, USERS, VISIT_BATCH, VISITS
+from serialstore.spec import LOAD_RUNS, NOTES, SIGNUP_BATCH, USERS, VISIT_BATCH, VISITS
 
 T0 = dt.datetime(2024, 5, 1, 12, 0, 0)
 SEED = [
@@ -68,7 +71,7 @@ def test_seed_again_inserts_nothing_but_uses_ids(spark):
     again = load(spark, USERS, _seed_batch(spark), runs, path, load_name="b")
     assert again.rows.count() == 0
     assert len(_users(spark, path)) == 5
-    assert again.plan.arrivals.agg(F.max("id")).collect()[0][0] == 10
+    assert again.last_id == 10
 
 
 def test_skipped_rows_use_up_ids_first_arrival_wins(spark):
@@ -95,9 +98,10 @@ def test_bad_row_rejects_whole_run_only(spark):
         spark,
         [(1, 1, "Good", "g@x", 20), (1, 2, None, "n@x", 20), (2, 3, "Fine", "f@x", 2147483648), (3, 4, "Ok", "o@x", None)],
     )
-    result = load(spark, USERS, batch, _runs(spark, 1, 2, 3), path)
+    load(spark, USERS, batch, _runs(spark, 1, 2, 3), path)
     assert [r.email for r in _users(spark, path)] == ["o@x"]
-    verdicts = {r.run_id: r.accepted for r in result.plan.runs.collect()}
+    plan = plan_load(USERS, batch, _runs(spark, 1, 2, 3), spark.createDataFrame([], USERS.schema), 0)
+    verdicts = {r.run_id: r.accepted for r in plan.runs.collect()}
     assert verdicts == {1: False, 2: False, 3: True}
 
 
@@ -185,8 +189,9 @@ def test_concurrent_writers_keep_emails_unique(spark):
     concurrent_signup_load(spark, _signups(spark, rows), _runs(spark, 1, 2, 3), path, writers=3)
     got = _users(spark, path)
     assert len(got) == 7 and len({r.email for r in got}) == 7
+    assert len({r.id for r in got}) == 7
     # Runs apply in run order: run 1 (seqs 3, 6, 9, ...) brings every email first.
-    assert sorted(r.id for r in got) == [3, 6, 9, 12, 15, 18, 21]
+    assert sorted(r.full_name for r in got) == sorted(f"N{i}" for i in range(3, 22, 3))
 
 
 def test_concurrent_visit_writers_write_every_run_once(spark):
@@ -224,3 +229,53 @@ def test_stops_around_a_commit_change_nothing(spark, tmp_path):
     assert plain(stopped) == []
     load(spark, USERS, _seed_batch(spark), _runs(spark, 1), stopped, load_name="a")
     assert plain(stopped) == plain(whole)
+
+
+def test_loads_that_start_together_store_each_row_once(spark, tmp_path):
+    path = str(tmp_path / "users")
+    with ThreadPoolExecutor(2) as pool:
+        starts = [pool.submit(load, spark, USERS, _seed_batch(spark), _runs(spark, 1), path) for _ in range(2)]
+        appended = sorted(start.result().rows.count() for start in starts)
+    rows = _users(spark, path)
+    assert appended == [0, 5]
+    assert len(rows) == 5 and len({r.id for r in rows}) == 5
+
+
+def test_a_load_stopped_part_way_keeps_the_table_until_it_is_resumed(spark, tmp_path):
+    path = str(tmp_path / "visits")
+    batch = spark.createDataFrame([(r, r, f"m{r}", None) for r in (1, 2, 3)], VISIT_BATCH)
+    runs = _runs(spark, 1, 2, 3, target="visits")
+    load(spark, VISITS, batch, runs, path, load_name="first", through_run=2)
+    with pytest.raises(TableClaimed):
+        load(spark, VISITS, batch, runs, path, load_name="second", claim_wait=0)
+    load(spark, VISITS, batch, runs, path, load_name="first")
+    load(spark, VISITS, batch, runs, path, load_name="second", claim_wait=0)
+    rows = sorted((r.id, r.message) for r in read_table(spark, VISITS, path).collect())
+    assert rows == [(1, "m1"), (2, "m2"), (3, "m3"), (4, "m1"), (5, "m2"), (6, "m3")]
+
+
+def test_a_load_leaves_no_staging_tables(spark, tmp_path):
+    staged = lambda: {str(p) for p in Path(shared_dir(spark)).rglob("*.parquet")}
+    before = staged()
+    batch = _signups(spark, [(r, r, f"N{r}", f"e{r}@x", 20) for r in range(1, 9)])
+    result = load(spark, USERS, batch, _runs(spark, *range(1, 9)), str(tmp_path / "users"), commits=3)
+    assert staged() == before
+    assert sorted(r.seq for r in result.rows.collect()) == list(range(1, 9))
+
+
+def test_plain_append_draws_ids_and_checks_every_rule(spark, tmp_path):
+    notes, users = str(tmp_path / "notes"), str(tmp_path / "users")
+    plain_append(spark, NOTES, spark.createDataFrame([("hello",), ("again",)], "text STRING"), notes, order_by="text")
+    plain_append(spark, NOTES, spark.createDataFrame([(None,)], "text STRING"), notes)
+    stored = lambda: sorted((r.id, r.text) for r in read_table(spark, NOTES, notes).collect())
+    assert stored() == [(1, "again"), (2, "hello"), (3, None)]
+    for rows in ([(3, "taken")], [(7, "twice"), (7, "twice")], [(None, "no id")]):
+        with pytest.raises(LoadRejected):
+            plain_append(spark, NOTES, spark.createDataFrame(rows, NOTES.schema), notes)
+    assert len(stored()) == 3
+    columns = "full_name STRING, email STRING"
+    plain_append(spark, USERS, spark.createDataFrame([("Вера" + " " * 130, "v@x")], columns), users)
+    with pytest.raises(LoadRejected):
+        plain_append(spark, USERS, spark.createDataFrame([("Лев", "l@x"), (None, "n@x")], columns), users)
+    only = _users(spark, users)
+    assert len(only) == 1 and len(only[0].full_name) == 120 and only[0].created_at is not None

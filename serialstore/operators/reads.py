@@ -11,10 +11,6 @@ from pyspark.sql import functions as F
 
 from serialstore.operators.serial import with_rank
 
-# A page whose size is at most this many rows is broadcast to fetch its columns.
-PAGE_BROADCAST_ROWS = 100_000
-
-
 def project(df: DataFrame, cols: list[str]) -> DataFrame:
     """The named columns; the scan reads only these."""
     return df.select(*cols)
@@ -55,6 +51,4 @@ def page(df: DataFrame, by: str, offset: int, size: int, pos_col: str = "pos") -
         raise ValueError("offset must be at least 0 and size at least 1")
     ranks = with_rank(df.select(by), by, pos_col)
     keys = ranks.filter((F.col(pos_col) > offset) & (F.col(pos_col) <= offset + size))
-    if size <= PAGE_BROADCAST_ROWS:
-        keys = F.broadcast(keys)
     return df.join(keys, on=by, how="inner").select(pos_col, *df.columns)

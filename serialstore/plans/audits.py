@@ -24,7 +24,7 @@ def run_accounts(plan: LoadPlan) -> DataFrame:
         F.max("id").alias("last_id"),
     )
     inserted = plan.inserted.groupBy(RUN).agg(F.count(F.lit(1)).alias("inserted"))
-    verdicts = plan.runs.select(RUN, "accepted")
+    verdicts = plan.runs.select(RUN, "accepted", "bad_rows")
     return drawn.join(verdicts, on=RUN).join(inserted, on=RUN, how="left")
 
 
@@ -35,14 +35,17 @@ def _plan_for(spark: SparkSession, data_dir: str, spec: TableSpec, batch: DataFr
     return plan_load(spec, batch, load_runs(spark, data_dir), stored, start, columns=keys)
 
 
-def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per load run: arrivals, accepted, rows inserted, first and last id drawn."""
+def load_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every load run with its account; the account's columns are null for a run without arrivals."""
     visits_plan = _plan_for(spark, data_dir, VISITS, visit_arrivals(spark, data_dir))
     users_plan = _plan_for(spark, data_dir, USERS, signups(spark, data_dir))
     accounts = run_accounts(visits_plan).unionByName(run_accounts(users_plan))
-    runs = load_runs(spark, data_dir).select(RUN, "target")
-    joined = runs.join(accounts, on=RUN, how="left")
-    return joined.select(
+    return load_runs(spark, data_dir).join(accounts, on=RUN, how="left")
+
+
+def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per load run: arrivals, accepted, rows inserted, first and last id drawn."""
+    return load_accounts(spark, data_dir).select(
         RUN,
         "target",
         F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),

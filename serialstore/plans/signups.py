@@ -31,10 +31,11 @@ from serialstore.plans.load import (
     checked_arrivals,
     load,
     one_per_arrival,
+    plain_append,
 )
 from serialstore.session import cut_lineage, workspace
 from serialstore.sources.tables import max_value, read_table
-from serialstore.spec import USERS
+from serialstore.spec import CONTACTS, USERS
 
 INSERTED_COLUMNS = ["id", "run_id", "seq", "full_name", "email", "age", "created_at"]
 LIST_COLUMNS = ["pos", "id", "full_name", "email", "age"]
@@ -52,6 +53,11 @@ def _loaded_users(spark: SparkSession, data_dir: str, job: str) -> str:
     return path
 
 
+def loaded_users(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """The users table after the sign-up load."""
+    return read_table(spark, USERS, _loaded_users(spark, data_dir, job))
+
+
 def users_seed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows the sign-up load appends to users, with the run and arrival they came from."""
     path = staged_table(spark, USERS, data_dir, "users_seed_load")
@@ -164,6 +170,42 @@ def users_concurrent_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, USERS, path)
 
 
+def contacts_append_signups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert every sign-up into contacts, which checks nothing but its id; returns the rows appended."""
+    path = staged_table(spark, CONTACTS, data_dir, "contacts_append_signups")
+    arrivals = one_per_arrival(signups(spark, data_dir).select(ORDER, F.col("full_name").alias("name"), "email"))
+    segment = plain_append(spark, CONTACTS, arrivals, path, order_by=ORDER)
+    return spark.read.schema(CONTACTS.schema).parquet(segment)
+
+
+def rejected_signups_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the good sign-ups of rejected runs after all, and set the bad ones aside.
+
+    One row per arrival of a rejected run: seq, run_id, its outcome (bad, known or
+    inserted) and the id it got.  The good arrivals form one further run, so they apply
+    in arrival order.  Bad arrivals are written to a quarantine table with the rules
+    they break.
+    """
+    path = staged_table(spark, USERS, data_dir, "signups_recovery")
+    batch, runs = signups(spark, data_dir), load_runs(spark, data_dir)
+    first = load_signups(spark, batch, runs, path)
+
+    rejected = cut_lineage(run_verdicts(checked_arrivals(batch, USERS)).filter(~F.col("accepted")).select(RUN))
+    rows = checked_arrivals(batch, USERS, "full_name", "email", "age")
+    lost = cut_lineage(rows.join(rejected, on=RUN, how="left_semi"))
+    violations(lost.filter("bad"), USERS, keep=(ORDER, RUN, "full_name", "email", "age")).write.parquet(
+        f"{workspace(spark, 'signups_recovery')}/quarantine"
+    )
+
+    next_run = max_value(runs, RUN) + 1
+    further = runs.agg(F.lit(next_run).alias(RUN), F.max("started_at").alias("started_at"))
+    good = lost.filter(~F.col("bad")).withColumn(RUN, F.lit(next_run))
+    second = load_signups(spark, good, further, path, start_after=first.last_id)
+    found = lost.join(second.rows.select(ORDER, "id"), on=ORDER, how="left")
+    outcome = F.when(F.col("bad"), "bad").when(F.col("id").isNull(), "known").otherwise("inserted")
+    return found.select(ORDER, RUN, outcome.alias("outcome"), "id")
+
+
 def users_report_lines(users: DataFrame) -> DataFrame:
     """The users client's fixed-width report as (pos, line): rules, header, one line per user."""
     ranked = ordered(users, "id")

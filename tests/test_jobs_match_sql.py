@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from serialstore.plans import audits, durable, pages, signups, visits
+from serialstore.plans import audits, durable, pages, reports, signups, visits
 from serialstore.plans.sql import statement
 from tests.conftest import duck_rows, normalized
 
@@ -40,6 +40,12 @@ JOBS = {
     "visits_late_arrivals": audits.visits_late_arrivals,
     "notes_volume_roundtrip": durable.notes_volume_roundtrip,
     "contacts_volume_roundtrip": durable.contacts_volume_roundtrip,
+    "contacts_append_signups": signups.contacts_append_signups,
+    "rejected_signups_recovery": signups.rejected_signups_recovery,
+    "visits_html_page": pages.visits_html_page,
+    "store_growth_daily": reports.store_growth_daily,
+    "client_release_report": reports.client_release_report,
+    "contacts_email_report": reports.contacts_email_report,
 }
 
 
@@ -52,7 +58,8 @@ def test_small_scale(spark, small_dir, name):
 # Tables with nulls, repeated rows and repeated keys.
 ODD_JOBS = ["users_seed_load", "email_conflicts", "check_unique", "signup_violations", "rejected_runs",
             "visit_client_run", "visit_run_summary", "load_audit", "users_html_page", "users_fixed_width_report",
-            "users_email_case_collisions", "visits_late_arrivals", "users_constraint_audit"]
+            "users_email_case_collisions", "visits_late_arrivals", "users_constraint_audit", "contacts_append_signups", "rejected_signups_recovery",
+            "visits_html_page", "store_growth_daily", "client_release_report", "contacts_email_report"]
 
 
 @pytest.mark.parametrize("name", ODD_JOBS)

@@ -14,7 +14,7 @@ committed micro-batch (its ``batch_id``, how many new arrivals it numbered and
 the largest ``seq`` so far) and the set of ``seq`` values seen.  A redelivered
 copy of a seen arrival is dropped; the keyed table itself is the set of seen
 keys.  A micro-batch that Spark replays after a failure is recognised by its
-``batch_id`` and skipped, and rows whose id already reached the table (a commit
+query and ``batch_id`` and skipped (a new checkpoint starts a new query, whose batches are new), and rows whose id already reached the table (a commit
 that landed before its log row) are not written twice.  Together with Spark's
 checkpoint of the source offsets, a stop and restart at any point leaves the
 same table as one uninterrupted run.
@@ -45,6 +45,7 @@ from serialstore.spec import TableSpec
 
 STREAM_LOG = T.StructType(
     [
+        T.StructField("query_id", T.StringType()),
         T.StructField("batch_id", T.LongType()),
         T.StructField("start_after", T.LongType()),
         T.StructField("new_arrivals", T.LongType()),
@@ -81,13 +82,15 @@ def micro_batch_loader(
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # Spark keeps this id in the checkpoint, so it survives restarts.
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
         area = _area(table_path, name)
         log = _read_or_none(spark, STREAM_LOG, f"{area}/log")
         table = read_table(spark, spec, table_path)
         serial = spec.serial or "id"
         if log is not None:
             state = log.agg(
-                F.max("batch_id"), F.min("start_after"), F.sum("new_arrivals"), F.max("max_seq")
+                F.max(F.when(F.col("query_id") == query_id, F.col("batch_id"))), F.min("start_after"), F.sum("new_arrivals"), F.max("max_seq")
             ).collect()[0]
         else:
             state = (None, None, None, None)
@@ -108,18 +111,18 @@ def micro_batch_loader(
         summary = arrivals.agg(F.count(F.lit(1)), F.max(ORDER)).collect()[0]
         new_count, batch_max = int(summary[0]), summary[1]
         if new_count == 0:
-            _log(spark, area, batch_id, start_after, 0, max_seq)
+            _log(spark, area, query_id, batch_id, start_after, 0, max_seq)
             return
 
         base = start_after + numbered_so_far
         plan = plan_load(spec, arrivals, load_runs, table, base)
         # A stop between the segment and the log repeats this batch; its finished segment then stands.
-        segment = f"{name}-b{batch_id}"
+        segment = f"{name}-{query_id}-b{batch_id}"
         if not any(s.rpartition("-")[0] == segment for s in finished_segments(spark, table_path) or []):
             append_segment(plan.inserted, spec, table_path, new_segment_name(segment), extra=PROVENANCE)
         arrivals.select(ORDER).write.mode("append").parquet(f"{area}/seen")
         top = batch_max if max_seq is None else max(int(batch_max), int(max_seq))
-        _log(spark, area, batch_id, start_after, new_count, top)
+        _log(spark, area, query_id, batch_id, start_after, new_count, top)
 
     return apply
 
@@ -135,9 +138,9 @@ def _first_start(spark: SparkSession, area: str, start_after: int) -> int:
     return start_after
 
 
-def _log(spark: SparkSession, area: str, batch_id: int, start_after: int, new: int, max_seq) -> None:
+def _log(spark: SparkSession, area: str, query_id: str, batch_id: int, start_after: int, new: int, max_seq) -> None:
     now = _dt.datetime.now(_dt.timezone.utc)
-    row = [(int(batch_id), int(start_after), int(new), None if max_seq is None else int(max_seq), now)]
+    row = [(query_id, int(batch_id), int(start_after), int(new), None if max_seq is None else int(max_seq), now)]
     spark.createDataFrame(row, STREAM_LOG).coalesce(1).write.mode("append").parquet(f"{area}/log")
 
 

@@ -71,3 +71,17 @@ def test_replayed_micro_batch_is_skipped(spark):
     apply(batch, 0)
     rows = read_table(spark, USERS, table).filter(F.col("id").isNotNull()).collect()
     assert sorted(r.id for r in rows) == [1, 2]
+
+
+def test_a_second_folder_with_its_own_checkpoint_is_loaded(spark, tmp_path):
+    table = str(tmp_path / "users")
+    runs = spark.createDataFrame([(r, "users", T0, "h", None) for r in (1, 2)], LOAD_RUNS)
+    for r in (1, 2):
+        rows = [(r, 2 * r - 1, f"A{r}", f"a{r}@x", 30), (r, 2 * r, f"B{r}", f"b{r}@x", 31)]
+        source = str(tmp_path / f"incoming-{r}")
+        spark.createDataFrame(rows, SIGNUP_BATCH).write.parquet(source)
+        for _ in range(2):
+            ingest_folder(spark, USERS, source, SIGNUP_BATCH, runs, table, str(tmp_path / f"checkpoint-{r}"), name="s")
+    stored = sorted((r.id, r.email) for r in read_table(spark, USERS, table).collect())
+    assert [i for i, _ in stored] == [1, 2, 3, 4]
+    assert {email for _, email in stored} == {"a1@x", "b1@x", "a2@x", "b2@x"}

@@ -3,7 +3,8 @@
 Claims are numbered files in the table's ``_claims`` folder.  Claim n + 1 can only be
 taken once claim n is done, by creating a file that must not exist yet, so of two
 writers exactly one gets it and the other waits.  A claim that a stopped load left
-behind is taken over when the load of the same name starts again.
+behind is taken over when the load of the same name starts again; the error that a
+waiting writer ends with gives the name, also for writers that chose none.
 """
 
 from __future__ import annotations
@@ -92,7 +93,9 @@ def _take(folder: _Folder, table_path: str, owner: str, wait: float) -> tuple[in
                     _in_use.add(key)
                     return number, holder == owner
         if time.monotonic() > deadline:
-            raise TableClaimed(f"load {holder!r} holds the table {table_path}; start it again if it has stopped")
+            raise TableClaimed(
+                f"{holder!r} holds the table {table_path}; if it has stopped, a load with that load_name takes over"
+            )
         time.sleep(POLL_SECONDS)
 
 

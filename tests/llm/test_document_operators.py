@@ -110,6 +110,22 @@ def test_lines_lose_later_copies_only(spark):
     assert left == {1: rows[0][1], 2: "first words of this one are its own text", 3: "", 4: None, 5: ""}
 
 
+def test_long_lines_may_have_more_words_changed(spark):
+    draw = random.Random(7)
+    lines = [draw.choices(WORDS, k=n) for n in (12, 60, 400)]
+    changed = [list(words) for words in lines]
+    for words in changed:
+        for at in range(3, len(words), 10):
+            words[at] = "altogether"
+    chinese = "".join(chr(0x4E00 + draw.randrange(2000)) for _ in range(60))
+    other = " ".join(draw.choices(WORDS, k=60))
+    rows = [(i, " ".join(words)) for i, words in enumerate(lines + changed)]
+    rows += [(6, chinese), (7, chinese[:10] + "\u3042\u3044\u3046\u3048" + chinese[14:]), (8, other)]
+    table = spark.createDataFrame([(i, t, "en", "s", *EXTRA) for i, t in rows], SCHEMA)
+    left = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(table, WorkTables(spark)).collect()}
+    assert left == {i: "" if i in (3, 4, 5, 7) else text for i, text in rows}
+
+
 def test_edit_distance_equals_the_plain_recurrence():
     draw = random.Random(1)
     pairs = [tuple("".join(draw.choices("ab", k=draw.randint(0, 9))) for _ in "xy") for _ in range(500)]

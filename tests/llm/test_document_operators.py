@@ -110,6 +110,13 @@ def test_lines_lose_later_copies_only(spark):
     assert left == {1: rows[0][1], 2: "first words of this one are its own text", 3: "", 4: None, 5: ""}
 
 
+def test_short_lines_of_earlier_documents_go(spark):
+    rows = [(1, "All rights reserved.\n}\nYes.\nYes."), (2, "All rights reserved.\n}\nAll rights deserved.\nYes.")]
+    table = spark.createDataFrame([(i, t, "en", "s", *EXTRA) for i, t in rows], SCHEMA)
+    left = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(table, WorkTables(spark)).collect()}
+    assert left == {1: rows[0][1], 2: "}\nAll rights deserved."}
+
+
 def test_long_lines_may_have_more_words_changed(spark):
     draw = random.Random(7)
     lines = [draw.choices(WORDS, k=n) for n in (12, 60, 400)]

@@ -4,7 +4,8 @@ Statistics are counted over whole texts.  Texts that break a fixed limit are
 rejected.  The others are compared with texts of their own language and source:
 their transformed statistics form a vector, the minimum-covariance-determinant
 estimate gives the group's robust centre and scatter, and texts whose Mahalanobis
-distance from it is too large are rejected.
+distance from it is too large are rejected.  The fewer texts a group has, the more
+its estimate leans on that of its whole language.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ WINDOW = 8
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _STAT_TYPE = T.StructType([T.StructField(name, T.LongType()) for name in STATISTICS])
 
-# Groups below this many texts are estimated together with all other such groups.
-MIN_GROUP = 200
+# In a group of this many texts its own estimate weighs as much as its language's.
+EVEN_GROUP = 200
 # Share of a group that the robust estimate rests on, and how often it is refined.
 CORE_SHARE = 0.75
 STEPS = 3
@@ -127,11 +128,11 @@ def _estimate(points: DataFrame, scale: float) -> DataFrame:
     x = [F.col("_point")[i] for i in range(DIMS)]
     scatter = [F.coalesce(F.covar_pop(a, b), F.lit(0.0)) * scale for a in x for b in x]
     grouped = points.groupBy("_group").agg(F.array(*map(F.avg, x)).alias("_centre"), F.array(*scatter).alias("_scatter"))
-    return grouped.select("_group", "_centre", inverse_scatter("_scatter").alias("_inverse"))
+    return grouped.select("_group", "_centre", "_scatter", inverse_scatter("_scatter").alias("_inverse"))
 
 
 def robust_models(points: DataFrame, work: WorkTables) -> DataFrame:
-    """Centre and inverse scatter of each ``_group`` of ``_point`` vectors, resting on its densest core.
+    """Centre, scatter and inverse scatter of each ``_group`` of ``_point`` vectors, resting on its densest core.
 
     Starts from medians and quartiles.  Each step keeps the nearest texts of a group
     and estimates centre and scatter again from them, which never raises the
@@ -158,26 +159,37 @@ def robust_models(points: DataFrame, work: WorkTables) -> DataFrame:
     return models
 
 
+def leaning_models(groups: DataFrame, models: DataFrame) -> DataFrame:
+    """(_own, _centre, _inverse): each group's model, mixed with its language's by the group's ``count``."""
+    own = models.select(F.col("_group").alias("_own"), F.col("_centre").alias("_near"), F.col("_scatter").alias("_tight"))
+    whole = models.select(F.col("_group").alias("_language"), "_centre", "_scatter")
+    weight = F.col("count") / (F.col("count") + EVEN_GROUP)
+    mixed = lambda a, b: F.zip_with(a, b, lambda x, y: x * weight + y * (1 - weight))
+    return groups.join(own, "_own").join(whole, "_language").select(
+        "_own", mixed("_near", "_centre").alias("_centre"), inverse_scatter(mixed("_tight", "_scatter")).alias("_inverse")
+    )
+
+
 def judge_texts(measured: DataFrame, work: WorkTables) -> DataFrame:
     """``measured`` (lang, source, ``_stats``, ..) with ``_failed`` and ``_kept``.
 
     Texts are compared within their language and source, where null is a value of
-    its own; groups of fewer than MIN_GROUP texts share one estimate.  Null and
-    empty texts fail the word limit.  Repeated rows are judged alike.
+    its own; small groups lean on their language.  Null and empty texts fail the word
+    limit.  Repeated rows are judged alike.
     """
     own = F.xxhash64(F.col("lang").isNull(), "lang", F.col("source").isNull(), "source")
-    counted = measured.withColumns({"_own": own, "_failed": breaks_limits(), "_point": F.array(*features())})
+    language = F.xxhash64(F.col("lang").isNull(), "lang")
+    counted = measured.withColumns({"_own": own, "_language": language, "_failed": breaks_limits(), "_point": F.array(*features())})
     counted = work.save(counted)
     sound = counted.filter(~F.col("_failed"))
-    sizes = sound.groupBy("_own").count()
-    groups = work.save(sizes.select("_own", F.when(F.col("count") >= MIN_GROUP, F.col("_own")).otherwise(0).alias("_group")))
+    groups = work.save(sound.groupBy("_own", "_language").count())
     # The group and model tables have a row per language and source and are read from
     # files, so Spark broadcasts them by size and splits large groups otherwise.
-    models = robust_models(sound.select("_own", "_point").join(groups, "_own").select("_group", "_point"), work)
-    near = groups.join(models, "_group").select("_own", "_centre", "_inverse")
+    models = robust_models(sound.select(F.explode(F.array("_own", "_language")).alias("_group"), "_point"), work)
+    near = leaning_models(groups, models)
     judged = counted.join(work.save(near), "_own", "left")
     kept = ~F.col("_failed") & (distance() <= MAX_DISTANCE)
-    return judged.withColumn("_kept", F.coalesce(kept, F.lit(False))).drop("_own", "_point", "_centre", "_inverse")
+    return judged.withColumn("_kept", F.coalesce(kept, F.lit(False))).drop("_own", "_language", "_point", "_centre", "_inverse")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

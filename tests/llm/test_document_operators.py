@@ -110,6 +110,17 @@ def test_lines_lose_later_copies_only(spark):
     assert left == {1: rows[0][1], 2: "first words of this one are its own text", 3: "", 4: None, 5: ""}
 
 
+def test_small_groups_are_compared_with_their_language(spark):
+    draw = random.Random(5)
+    long_words = lambda: " ".join("".join(chr(0x4E00 + draw.randrange(3000)) for _ in range(25)) for _ in range(40))
+    rows = [(i, _text(i, 120), "en", f"s{i % 3}") for i in range(150)]
+    rows += [(i, long_words(), "zh", f"s{i % 3}") for i in range(150, 180)]
+    rows += [(180, long_words(), "en", "s0")]
+    table = spark.createDataFrame([(*row, *EXTRA) for row in rows], SCHEMA)
+    kept = {r["doc_id"] for r in quality_rules.keep_sound(table, WorkTables(spark)).collect()}
+    assert kept == set(range(180))
+
+
 def test_short_lines_of_earlier_documents_go(spark):
     rows = [(1, "All rights reserved.\n}\nYes.\nYes."), (2, "All rights reserved.\n}\nAll rights deserved.\nYes.")]
     table = spark.createDataFrame([(i, t, "en", "s", *EXTRA) for i, t in rows], SCHEMA)

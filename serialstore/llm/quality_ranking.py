@@ -3,8 +3,8 @@
 Each pair of a good and a bad labelled document is a comparison that the good one
 should win.  The Bradley-Terry model gives every document a strength, here linear in
 features of its text, and a pair's odds are the difference of the strengths, so
-logistic loss on feature differences fits the weights.  The quantile of strengths
-that best parts the labelled documents becomes the threshold.
+logistic loss on feature differences fits the weights, from a bounded sample.  The
+strength that best parts all labelled documents becomes the threshold.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from serialstore.llm.labels import held_out, lessons
+from serialstore.llm.labels import held_out, lessons, taught
 from serialstore.llm.quality_rules import SPACES, SYMBOLS, repeated_words
 from serialstore.session import WorkTables
 
@@ -23,6 +23,8 @@ from serialstore.session import WorkTables
 PER_CLASS = 10_000
 PAIRS = 100_000
 THRESHOLD = 0.7
+# Steps in which each class's strengths are ranked to find the cut.
+RANKS = 2_000
 FEATURES = 7
 
 
@@ -66,12 +68,16 @@ def fit_strengths(features: np.ndarray, labels: np.ndarray, steps: int = 15, rid
     return weights
 
 
-def best_quantile(strengths: np.ndarray, labels: np.ndarray) -> float:
-    """The quantile of strengths that parts good from bad documents with the fewest errors."""
-    cuts = np.quantile(strengths, np.linspace(0, 1, 1001))
-    errors = [((strengths >= cut) != (labels == 1)).sum() for cut in cuts]
-    best = np.flatnonzero(np.array(errors) == min(errors))
-    return float(cuts[best].mean())
+def best_cut(known: DataFrame) -> float:
+    """The strength that parts good from bad in ``known`` (strength, label) with the fewest errors."""
+    ranks = np.linspace(0, 1, RANKS + 1).tolist()
+    ranked = F.percentile_approx("strength", ranks, 10 * RANKS).alias("strengths")
+    classes = {row["label"]: row for row in known.groupBy("label").agg(F.count("*").alias("size"), ranked).collect()}
+    values = np.unique(np.concatenate([row["strengths"] for row in classes.values()]))
+    cuts = np.concatenate((values[:1], (values[1:] + values[:-1]) / 2))
+    below = lambda label: np.searchsorted(classes[label]["strengths"], cuts) / (RANKS + 1) * classes[label]["size"]
+    errors = below(1) + classes[0]["size"] - below(0)
+    return float(cuts[errors.argmin()])
 
 
 def quality_score(described: DataFrame, labels: DataFrame) -> Column:
@@ -87,9 +93,9 @@ def quality_score(described: DataFrame, labels: DataFrame) -> Column:
     x, y = np.array(sample["features"].tolist()), sample["label"].to_numpy()
     centre, spread = x.mean(axis=0), x.std(axis=0) + 1e-9
     weights = fit_strengths((x - centre) / spread, y) / spread
-    cut = best_quantile(x @ weights, y) - np.log(THRESHOLD / (1 - THRESHOLD))
-    strength = sum((F.col("features")[i] * float(w) for i, w in enumerate(weights)), F.lit(-float(cut)))
-    return 1 / (1 + F.exp(-strength))
+    strength = sum((F.col("features")[i] * float(w) for i, w in enumerate(weights)), F.lit(0.0))
+    cut = best_cut(described.join(taught(labels, "quality"), "doc_id").select(strength.alias("strength"), "label"))
+    return 1 / (1 + F.exp(F.lit(cut - float(np.log(THRESHOLD / (1 - THRESHOLD)))) - strength))
 
 
 def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:

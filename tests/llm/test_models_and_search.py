@@ -22,6 +22,19 @@ def test_held_out_accuracy(spark, job, label):
     assert found[1] >= 0.9 and found[0] <= 0.05
 
 
+def test_all_labels_set_the_cut(spark, monkeypatch):
+    monkeypatch.setattr(quality_ranking, "PER_CLASS", 100)
+    draw = np.random.default_rng(4)
+    label = (np.arange(4000) % 10 > 0).astype(int)
+    x = draw.normal(size=(4000, quality_ranking.FEATURES)) + label[:, None] * 0.6
+    described = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "doc_id long, features array<double>")
+    labels = spark.createDataFrame([(i, int(v)) for i, v in enumerate(label)], "doc_id long, quality int")
+    score = quality_ranking.quality_score(described, labels)
+    rows = described.join(labels, "doc_id").filter(~quality_ranking.held_out()).select(score.alias("score"), "quality").toPandas()
+    errors = lambda cut: int(((rows["score"] >= cut) != (rows["quality"] == 1)).sum())
+    assert errors(quality_ranking.THRESHOLD) <= min(map(errors, rows["score"])) + 5
+
+
 def test_gradients_equal_differences():
     draw = np.random.default_rng(1)
     network = {k: v.astype(float) for k, v in recurrent.initial(3).items()}

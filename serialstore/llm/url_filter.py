@@ -41,6 +41,12 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(part(1), upper, upper.lower()), part(2)
 
 
+def spelling(url: Column, host: Column) -> Column:
+    """The whole URL as the models read it, with its host in lower case; empty for null."""
+    scheme, rest = F.regexp_extract(url, r"(?s)^.*?://", 0), F.regexp_replace(url, r"(?s)^.*?://[^/?#]*", "")
+    return F.coalesce(F.concat(scheme, host, rest), F.lit(""))
+
+
 def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str]]) -> Column:
     """Struct (rule, verdict) of the longest rule that fits, else null."""
     chosen = F.lit(None)
@@ -82,7 +88,7 @@ def judge_urls(pages: DataFrame, work: WorkTables, rules: Sequence[tuple[str, st
     """``pages`` with host, path, rule, score and verdict (allow or block) of its ``url``.
 
     A null URL, or one without ``://``, has an empty host and path, which fit no rule
-    and are scored like any other text.  Where no rule accepts any held-back URL, the
+    and are scored by all their characters.  Where no rule accepts any held-back URL, the
     models have no limit and block nothing.  Columns named like the new ones are replaced.
     """
     host, path = host_and_path(F.col("url"))
@@ -91,7 +97,7 @@ def judge_urls(pages: DataFrame, work: WorkTables, rules: Sequence[tuple[str, st
     rows = work.save(rows.withColumn("_rule", longest_rule(F.col("host"), F.col("path"), rules)))
     held_back = F.pmod(F.xxhash64("host", "path"), F.lit(HELD_BACK)) == 0
     spelled = rows.select(
-        "_row", F.when(~held_back, F.col("_rule.verdict")).alias("lesson"), F.explode(grams(F.concat("host", "path"))).alias("gram")
+        "_row", F.when(~held_back, F.col("_rule.verdict")).alias("lesson"), F.explode(grams(spelling(F.col("url"), F.col("host")))).alias("gram")
     )
     count = lambda verdict: F.count_if(F.col("lesson") == verdict)
     taught = work.save(spelled.groupBy("gram").agg(count("allow").alias("good"), count("block").alias("bad")))

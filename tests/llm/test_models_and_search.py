@@ -82,3 +82,11 @@ def test_rules_and_odd_urls(spark):
         assert (r["host"], r["path"], r["rule"]) == (host, path, rule)
         assert r["verdict"] == verdict if verdict else r["verdict"] in ("allow", "block")
     assert url_filter.judge_urls(table.limit(0), WorkTables(spark)).count() == 0
+
+
+def test_the_whole_url_is_scored(spark):
+    taught = [f"http://example.net/en/{i}?page={i}" for i in range(40)] + [f"http://b.net/{i}?buy=now" for i in range(40)]
+    asked = ["http://c.test/a?page=1", "http://c.test/a?buy=now", "page=1", "buy=now"]
+    table = spark.createDataFrame([(u,) for u in taught + asked], "url string")
+    score = {r["url"]: r["score"] for r in url_filter.judge_urls(table, WorkTables(spark)).collect()}
+    assert score[asked[0]] > score[asked[1]] and score[asked[2]] > score[asked[3]]

@@ -109,10 +109,10 @@ class WorkTables:
         self._base = workspace(spark, name)
         self._paths: list[str] = []
 
-    def save(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` once and return it read back from the written table."""
+    def save(self, df: DataFrame, **options: str) -> DataFrame:
+        """Write ``df`` once, with the writer's ``options``, and return it read back from the written table."""
         path = f"{self._base}/{len(self._paths)}-{uuid.uuid4().hex[:8]}"
-        df.write.parquet(path)
+        df.write.options(**options).parquet(path)
         self._paths.append(path)
         return self.spark.read.schema(df.schema).parquet(path)
 

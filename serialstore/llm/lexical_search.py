@@ -27,7 +27,7 @@ TOP = 20
 # Queries searched in one pass over the documents.
 QUERY_BLOCK = 2_000
 # The longest vectors, which give each query its first threshold.
-FIRST_BUCKET = 4_096
+FIRST_BUCKET = 1_024
 # Heaviest coordinates of a query that are added up before the rest is bounded.
 FOCUS = 12
 # Bounds are computed in doubles: a little more than their rounding errors.
@@ -184,7 +184,10 @@ def search_block(docs: DataFrame, items: list[tuple], work: WorkTables, k: int)
     listed = counted.filter("size(terms) > 0 and doc_id is not null")
     measured = work.save(listed.mapInArrow(measure, "doc_id long, n long, terms array<int>, counts array<long>, length double"))
     order = [F.col("length").desc(), F.col("doc_id")]
-    first = measured.orderBy(*order).limit(FIRST_BUCKET).toArrow()
+    # Only vectors near the first bucket's shortest are sorted for it, so few rows leave each task.
+    share = 1 - FIRST_BUCKET / max(totals[0], FIRST_BUCKET)
+    shortest = measured.agg(F.percentile_approx("length", share, 100_000)).head()[0] or 0.0
+    first = measured.filter(F.col("length") >= shortest).orderBy(*order).limit(FIRST_BUCKET).toArrow()
     head = search_buckets(iter(first.to_batches()), queries, corpus, k, [0] * len(queries))
     start = next(head).to_pandas().groupby("query")["score"].agg(["size", "min"])
     least = [int(start["min"].get(i, 0)) if start["size"].get(i, 0) == k else 0 for i in range(len(queries))]

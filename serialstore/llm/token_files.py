@@ -48,7 +48,10 @@ BLOCKS = pa.schema(
 def train_dictionary(docs: DataFrame, tokenizer: str) -> bytes:
     """A dictionary of common id sequences, learnt from a bounded sample; empty if there is too little text."""
     # Characters are no fewer than tokens, but for a few rare scripts.
-    starts = docs.filter("text != ''").select("doc_id", F.left("text", F.lit(SAMPLE_TOKENS)).alias("text"))
+    # The hash first thins the table out, so few rows leave each task.
+    share = max(1, docs.count() // (2 * SAMPLE_DOCUMENTS))
+    some = docs.filter("text != ''").filter(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0)
+    starts = some.select("doc_id", F.left("text", F.lit(SAMPLE_TOKENS)).alias("text"))
     sample = starts.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(SAMPLE_DOCUMENTS)
     encoder, texts = text_encoder(tokenizer), [row["text"] for row in sample.collect()]
     rows = [encoder(text) for text in texts]

@@ -83,12 +83,15 @@ def row_products(a: Incidence, b: Incidence) -> Iterator[tuple[np.ndarray, np.nd
 
 
 class Vocabulary:
-    """A tokenizer's ids for texts, and the bytes that each id stands for."""
+    """A tokenizer's ids for texts, and the bytes that each id stands for.
 
-    def __init__(self, entries: list[bytes]) -> None:
+    ``listed`` holds each id as text, first with a comma after it and then with ``end``.
+    """
+
+    def __init__(self, entries: list[bytes], end: bytes) -> None:
         self.entries = entries
         self.sizes = np.array([len(entry) for entry in entries], np.int64)
-        self.listed = [b"%d," % i for i in range(len(entries))]
+        self.listed = [b"%d%b" % (i, sign) for i in range(len(entries)) for sign in (b",", end)]
 
     def spells(self, ids: np.ndarray, text: bytes) -> bool:
         return b"".join(map(self.entries.__getitem__, ids.tolist())) == text
@@ -102,7 +105,7 @@ class ByteTokens(Vocabulary):
         tokenizer, byte = self.encoder.tokenizer, {letter: b for b, letter in byte_letters().items()}
         names = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
         special = tokenizer.get_added_tokens_decoder()
-        super().__init__([n.encode() if i in special else bytes(byte[c] for c in n) for i, n in enumerate(names)])
+        super().__init__([n.encode() if i in special else bytes(byte[c] for c in n) for i, n in enumerate(names)], b"|")
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.frombuffer(self.encoder(" " + text), self.encoder.dtype) for text in texts]
@@ -117,7 +120,7 @@ class PieceTokens(Vocabulary):
         self.model = SentencePieceProcessor(model_file=path)
         names = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
         spelled = lambda i, n: bytes([int(n[3:5], 16)]) if self.model.is_byte(i) else n.replace("▁", " ").encode()
-        super().__init__([spelled(i, name) for i, name in enumerate(names)])
+        super().__init__([spelled(i, name) for i, name in enumerate(names)], b";")
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(ids, np.int64) for ids in self.model.encode(texts, num_threads=1)]
@@ -128,18 +131,16 @@ def vocabularies(byte_path: str, piece_path: str) -> tuple[Vocabulary, Vocabular
     return ByteTokens(byte_path), PieceTokens(piece_path)
 
 
-def groups_text(a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndarray, names: list[list[bytes]]) -> list[bytes]:
-    """The ids of both tokenizers in the order of ``a1,a2|b1;a3|b2,b3``, each with the sign after it."""
+def in_groups(a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndarray, others: int) -> np.ndarray:
+    """Places in the vocabularies' joined ``listed`` that write all ids, group by group, as ``a1,a2|b1;a3|b2,b3;``.
+
+    ``others`` is the length of the first vocabulary's part.
+    """
     last = lambda group: np.append(group[1:] != group[:-1], True)[: len(group)]
-    text = np.empty(len(a) + len(b), object)
-    for ids, group, place, sign, known in (
-        (a, group_a, np.arange(len(a)) + np.searchsorted(group_b, group_a), b"|", names[0]),
-        (b, group_b, np.arange(len(b)) + np.searchsorted(group_a, group_b, "right"), b";", names[1]),
-    ):
-        text[place] = [known[i] for i in ids.tolist()]
-        ends = place[last(group)]
-        text[ends] = [entry[:-1] + sign for entry in text[ends]]
-    return text.tolist()
+    listed = np.empty(len(a) + len(b), np.int64)
+    listed[np.arange(len(a)) + np.searchsorted(group_b, group_a)] = 2 * a + last(group_a)
+    listed[np.arange(len(b)) + np.searchsorted(group_a, group_b, "right")] = others + 2 * b + last(group_b)
+    return listed
 
 
 def align(a: list[np.ndarray], b: list[np.ndarray], known: tuple[Vocabulary, Vocabulary]) -> Iterator[tuple]:
@@ -167,11 +168,13 @@ def align(a: list[np.ndarray], b: list[np.ndarray], known: tuple[Vocabulary, Voc
     link_ends = np.append(0, np.cumsum(np.bincount(of, minlength=len(a))))
     links = links.astype(link_type(known))
 
-    written = groups_text(*ids, *group, [vocabulary.listed for vocabulary in known])
+    names = known[0].listed + known[1].listed
+    written = in_groups(*ids, *group, len(known[0].listed))
     group_ends = np.append(0, np.searchsorted(shared, ends[0][first[0][1:] - 1], "right"))
     for i in range(len(a)):
         begin, end = first[0][i] + first[1][i], first[0][i + 1] + first[1][i + 1]
-        digest = hashlib.sha256(b"".join(written[begin:end])[:-1]).hexdigest()
+        groups = b"".join(map(names.__getitem__, written[begin:end].tolist()))
+        digest = hashlib.sha256(groups[:-1]).hexdigest()
         own = links[link_ends[i] : link_ends[i + 1]]
         yield len(a[i]), len(b[i]), int(group_ends[i + 1] - group_ends[i]), len(own), int(n_group_links[i]), digest, own.tobytes()
 

@@ -16,15 +16,15 @@ order, the run-by-run result is computed for all runs at once: one range
 exchange to number arrivals, one aggregate per run, one per key, and joins on
 ``run_id`` and the key.  Nothing is sequential per run.
 
-A load name stands for one batch.  Before its first commit, a named load records the
-id it starts after and the batch's size and range; a call with another batch under
-that name is an error.  Each commit is one table segment whose name holds the load's
-name, the commit number and the last run applied, so data and progress appear
-together when the segment is finished.  A restarted load resumes after that run with
-the same ids; a segment that a stop left unfinished is never read.
-
-A load claims its table first, so loads that start together run one after the other,
-each against the keys and ids that the one before it left.
+A load records the ids it draws before it stores a row, so no later load draws them again
+(:mod:`serialstore.sources.draws`).  A load name stands for one batch: a call with another
+batch under that name is an error.  Each commit is one table segment whose name holds the
+load's name, the commit number and the last run applied, so data and progress appear
+together when the segment is finished.  A restarted load resumes after that run with the
+same ids; a segment that a stop left unfinished is never read.
+
+Whoever schedules the loads starts one at a time for each table.  Several writers' batches
+are loaded together, as one batch.
 """
 
 from __future__ import annotations
@@ -32,7 +32,6 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,14 +40,12 @@ from serialstore.operators.checks import apply_cuts, run_verdicts, with_violatio
 from serialstore.operators.keyed import insert_if_absent, unique_key_report
 from serialstore.operators.serial import with_serial
 from serialstore.session import WorkTables
-from serialstore.sources.claims import WAIT_SECONDS, Claim, table_claim
+from serialstore.sources.draws import draw_for, known_draw, last_drawn, record_draw
 from serialstore.sources.tables import (
     PROVENANCE_FIELDS,
     append_segment,
     create_table,
     finished_segments,
-    is_missing_path,
-    max_value,
     new_segment_name,
     read_table,
 )
@@ -58,10 +55,6 @@ ORDER = "seq"
 RUN = "run_id"
 PROVENANCE = (RUN, ORDER)
 
-BATCH_SCHEMA = T.StructType(
-    [T.StructField(name, T.LongType()) for name in ("start_after", "rows", "first_seq", "last_seq")]
-)
-
 
 class LoadNameUsed(RuntimeError):
     """A load name already stands for another batch."""
@@ -150,7 +143,7 @@ class LoadResult:
     """What a load appended.
 
     ``rows`` reads the segments that the load wrote.  ``last_id`` is the last id it drew,
-    also for rows it skipped: the next load may start after it.
+    also for rows it skipped.
     """
 
     rows: DataFrame
@@ -167,25 +160,6 @@ def _written_rows(spark: SparkSession, spec: TableSpec, segments: list[str]) ->
     return rows.select(serial, RUN, ORDER, *[c for c in spec.columns if c != serial])
 
 
-def _recorded_start(spark: SparkSession, table_path: str, name: str, batch: DataFrame, start_after: int) -> int:
-    """The id the named load starts after, recorded with its batch on the first call."""
-    path = f"{table_path.rstrip('/')}/_loads/{name}"
-    own = batch.agg(F.count(F.lit(1)), F.min(ORDER), F.max(ORDER)).collect()[0]
-    try:
-        known = spark.read.schema(BATCH_SCHEMA).parquet(path).collect()
-    except AnalysisException as err:
-        if not is_missing_path(err):
-            raise
-        known = []
-    if not known:
-        # A stop during this write leaves no row, and nothing has been loaded yet.
-        spark.createDataFrame([(start_after, *own)], BATCH_SCHEMA).coalesce(1).write.mode("append").parquet(path)
-        return start_after
-    if tuple(known[0])[1:] != tuple(own):
-        raise LoadNameUsed(f"load {name!r} was started with another batch; give this one a name of its own")
-    return int(known[0]["start_after"])
-
-
 def _progress(spark: SparkSession, table_path: str, name: str) -> tuple[int, int | None]:
     """(next commit number, last run applied) from the named load's finished segments."""
     pattern = re.compile(re.escape(name) + r"\.commit(\d+)\.run(-?\d+)-[0-9a-f]+")
@@ -221,30 +195,22 @@ def load(
     start_after: int | None = None,
     commits: int | None = None,
     through_run: int | None = None,
-    claim_wait: float = WAIT_SECONDS,
 ) -> LoadResult:
     """Load ``batch`` into the table at ``table_path`` and return the rows appended.
 
     Creates the table if absent (an existing one is kept as it is).  Every run is
     checked before any of its rows is written.  ``commits`` splits the write into
     that many commits of consecutive runs; ``through_run`` stops after that run
-    (a later call with the same ``load_name`` resumes).  ``start_after`` defaults
-    to the table's highest id, or to the value recorded by an earlier, interrupted
-    call of the same named load.
-
-    Other loads wait up to ``claim_wait`` seconds for the table.  A named load that
-    stops between its first and last commit keeps it until that load is resumed,
-    since the ids it still needs are taken.
+    (a later call with the same ``load_name`` resumes).  ``start_after`` defaults to
+    the last id that any load of the table has drawn.
     """
     create_table(spark, spec, table_path)
     name = load_name or new_segment_name("load")
     work = WorkTables(spark, name)
-    with table_claim(spark, table_path, name, claim_wait) as claim:
-        try:
-            return _load(spark, spec, batch, load_runs, table_path, claim, work, name, load_name is not None,
-                         start_after, commits, through_run)
-        finally:
-            work.drop()
+    try:
+        return _load(spark, spec, batch, load_runs, table_path, work, name, start_after, commits, through_run)
+    finally:
+        work.drop()
 
 
 def _load(
@@ -253,26 +219,30 @@ def _load(
     batch: DataFrame,
     load_runs: DataFrame,
     table_path: str,
-    claim: Claim,
     work: WorkTables,
     name: str,
-    named: bool,
     start_after: int | None,
     commits: int | None,
     through_run: int | None,
 ) -> LoadResult:
-    """The part of :func:`load` that needs the table for itself."""
     serial = spec.serial or "id"
-    table = read_table(spark, spec, table_path)
-    if start_after is None:
-        start_after = max_value(table, serial)
-    commit_no, done_through = 0, None
-    if named:
-        start_after = _recorded_start(spark, table_path, name, batch, start_after)
-        commit_no, done_through = _progress(spark, table_path, name)
-    stored = table.filter(F.col(serial) <= F.lit(start_after))
+    stored = table = read_table(spark, spec, table_path)
+    known = known_draw(spark, table_path, name)
+    if known:
+        start_after = known.start_after
+        # What an earlier start of this load stored must not count as conflicts.
+        stored = table.filter(~F.col(serial).between(start_after + 1, known.last_id))
+    elif start_after is None:
+        start_after = last_drawn(spark, spec, table_path)
+    commit_no, done_through = _progress(spark, table_path, name) if known else (0, None)
 
     plan = plan_load(spec, batch, load_runs, stored, start_after, work)
+    values = [c for c in plan.arrivals.columns if c not in (serial, "bad")]
+    draw = draw_for(plan.arrivals, values, name, start_after)
+    if known is None:
+        record_draw(spark, table_path, draw)
+    elif draw != known:
+        raise LoadNameUsed(f"load {name!r} was started with another batch; give this one a name of its own")
     pending = plan.inserted
     run_scope = plan.runs
     if done_through is not None:
@@ -287,7 +257,6 @@ def _load(
     bounds = _commit_bounds(run_scope, commits)
     if len(bounds) > 1:
         pending = work.save(pending)
-    partial = through_run is not None and not plan.runs.filter(F.col(RUN) > F.lit(through_run)).isEmpty()
     segments: list[str] = []
     low = done_through
     for bound in bounds:
@@ -296,12 +265,9 @@ def _load(
             chunk = chunk.filter(F.col(RUN) > F.lit(low))
         segment = new_segment_name(f"{name}.commit{commit_no}.run{bound}")
         segments.append(append_segment(chunk, spec, table_path, segment=segment, extra=PROVENANCE))
-        claim.hold = named
         commit_no += 1
         low = bound
-    last_id = max(start_after, max_value(plan.arrivals, serial))
-    claim.hold = partial
-    return LoadResult(_written_rows(spark, spec, segments), last_id, table_path, segments)
+    return LoadResult(_written_rows(spark, spec, segments), draw.last_id, table_path, segments)
 
 
 def plain_append(
@@ -317,23 +283,24 @@ def plain_append(
     create_table(spark, spec, table_path)
     serial = spec.serial or "id"
     work = WorkTables(spark, f"append-{spec.name}")
-    with table_claim(spark, table_path, new_segment_name("append")):
-        try:
-            table = read_table(spark, spec, table_path)
-            checked = checked_rows(rows, spec)
-            for name in spec.load_time:
-                checked = checked.withColumn(name, F.coalesce(F.col(name).cast("timestamp"), F.current_timestamp()))
-            if serial in rows.columns:
-                checked = work.save(checked.withColumn("bad", F.col("bad") | F.col(serial).isNull()))
-            else:
-                place = F.col(order_by) if order_by else F.monotonically_increasing_id()
-                placed = checked.withColumn("_place", place)
-                checked = with_serial(placed, "_place", max_value(table, serial), serial, save=work.save)
-            if not checked.filter("bad").isEmpty():
-                raise LoadRejected(f"append breaks a rule of {spec.name}")
-            for key in filter(None, (serial if serial in rows.columns else None, spec.key)):
-                if not unique_key_report(checked, table, key).isEmpty():
-                    raise LoadRejected(f"append would repeat {key} values already stored or given twice")
-            return append_segment(checked, spec, table_path)
-        finally:
-            work.drop()
+    try:
+        table = read_table(spark, spec, table_path)
+        checked = checked_rows(rows, spec)
+        for name in spec.load_time:
+            checked = checked.withColumn(name, F.coalesce(F.col(name).cast("timestamp"), F.current_timestamp()))
+        if serial in rows.columns:
+            checked = work.save(checked.withColumn("bad", F.col("bad") | F.col(serial).isNull()))
+        else:
+            place = F.col(order_by) if order_by else F.monotonically_increasing_id()
+            start_after = last_drawn(spark, spec, table_path)
+            checked = with_serial(checked.withColumn("_place", place), "_place", start_after, serial, save=work.save)
+            # An insert that fails has drawn its ids all the same.
+            record_draw(spark, table_path, draw_for(checked, [serial], new_segment_name("append"), start_after))
+        if not checked.filter("bad").isEmpty():
+            raise LoadRejected(f"append breaks a rule of {spec.name}")
+        for key in filter(None, (serial if serial in rows.columns else None, spec.key)):
+            if not unique_key_report(checked, table, key).isEmpty():
+                raise LoadRejected(f"append would repeat {key} values already stored or given twice")
+        return append_segment(checked, spec, table_path)
+    finally:
+        work.drop()

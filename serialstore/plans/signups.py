@@ -7,7 +7,7 @@ already stored; see :mod:`serialstore.plans.load` for the full rules.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -143,30 +143,21 @@ def users_load_restart(spark: SparkSession, data_dir: str, commits: int = 8) ->
     return read_table(spark, USERS, path)
 
 
-def concurrent_signup_load(
-    spark: SparkSession, batch: DataFrame, runs: DataFrame, users_path: str, writers: int = 4
-) -> list[str]:
-    """Run ``writers`` loads of one batch at the same time, each with its own slice of the emails.
+def load_together(spark: SparkSession, batches: list[DataFrame], runs: DataFrame, users_path: str, **options) -> LoadResult:
+    """Load the batches of several writers that are ready at the same time, as one batch.
 
-    The loads start together and know nothing of each other; each claims the table in
-    turn and draws its ids after those it finds.  An email belongs to one slice, so its
-    first arrival is inserted whichever load comes first.  Runs are judged whole before
-    the batch is cut.
+    Each keeps its runs and arrival numbers, so the first arrival of an email wins
+    whichever writer has it, and no writer waits for another.
     """
-    accepted = cut_lineage(accepted_arrivals(batch, "full_name", "email", "age"))
-    owner = F.pmod(F.xxhash64("email"), F.lit(writers))
+    return load_signups(spark, reduce(DataFrame.unionByName, batches), runs, users_path, **options)
 
-    def write(w: int) -> list[str]:
-        return load_signups(spark, accepted.filter(owner == w), runs, users_path).segments
 
-    with ThreadPoolExecutor(max_workers=writers) as pool:
-        return [segment for segments in pool.map(write, range(writers)) for segment in segments]
-
-
-def users_concurrent_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users after a sign-up load run by four concurrent writers."""
+def users_concurrent_loads(spark: SparkSession, data_dir: str, writers: int = 4) -> DataFrame:
+    """Users after the sign-ups of four writers, each with runs of its own, are loaded together."""
     path = staged_table(spark, USERS, data_dir, "users_concurrent_loads")
-    concurrent_signup_load(spark, signups(spark, data_dir), load_runs(spark, data_dir), path)
+    batch = signups(spark, data_dir)
+    batches = [batch.filter(F.pmod(F.xxhash64(RUN), F.lit(writers)) == writer) for writer in range(writers)]
+    load_together(spark, batches, load_runs(spark, data_dir), path)
     return read_table(spark, USERS, path)
 
 
@@ -188,7 +179,7 @@ def rejected_signups_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     path = staged_table(spark, USERS, data_dir, "signups_recovery")
     batch, runs = signups(spark, data_dir), load_runs(spark, data_dir)
-    first = load_signups(spark, batch, runs, path)
+    load_signups(spark, batch, runs, path)
 
     rejected = cut_lineage(run_verdicts(checked_arrivals(batch, USERS)).filter(~F.col("accepted")).select(RUN))
     rows = checked_arrivals(batch, USERS, "full_name", "email", "age")
@@ -200,7 +191,7 @@ def rejected_signups_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     next_run = max_value(runs, RUN) + 1
     further = runs.agg(F.lit(next_run).alias(RUN), F.max("started_at").alias("started_at"))
     good = lost.filter(~F.col("bad")).withColumn(RUN, F.lit(next_run))
-    second = load_signups(spark, good, further, path, start_after=first.last_id)
+    second = load_signups(spark, good, further, path)
     found = lost.join(second.rows.select(ORDER, "id"), on=ORDER, how="left")
     outcome = F.when(F.col("bad"), "bad").when(F.col("id").isNull(), "known").otherwise("inserted")
     return found.select(ORDER, RUN, outcome.alias("outcome"), "id")

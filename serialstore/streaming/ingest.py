@@ -1,147 +1,129 @@
 """Continuous ingestion: batch files arriving in a folder, loaded with the batch load's rules.
 
-The stream reads the folder with a declared schema and hands each micro-batch
-to the same planning code as the batch load (:func:`serialstore.plans.load.plan_load`),
-so ids, whole-run rejection, load-time defaults and first-arrival-per-key
-behave exactly as in one big load, provided that:
-
-* files arrive in arrival order (a file's new arrivals have larger ``seq``
-  than those of earlier files), and
-* every run's rows arrive in one file (a redelivered copy may come later).
-
-Progress lives next to the table in ``_streams/<name>``: one log row per
-committed micro-batch (its ``batch_id``, how many new arrivals it numbered and
-the largest ``seq`` so far) and the set of ``seq`` values seen.  A redelivered
-copy of a seen arrival is dropped; the keyed table itself is the set of seen
-keys.  A micro-batch that Spark replays after a failure is recognised by its
-query and ``batch_id`` and skipped (a new checkpoint starts a new query, whose batches are new), and rows whose id already reached the table (a commit
-that landed before its log row) are not written twice.  Together with Spark's
-checkpoint of the source offsets, a stop and restart at any point leaves the
-same table as one uninterrupted run.
+The stream reads the folder with a declared schema and hands each micro-batch to the same
+planning code as the batch load (:func:`serialstore.plans.load.plan_load`), so ids,
+whole-run rejection, load-time defaults and first-arrival-per-key behave as in one big load.
+
+A run may be spread over several files.  Files arrive in arrival order and later runs have
+later arrivals, so a run is complete once a row of a later run is there.  Until then its
+rows are held back; when the source has ended, ``source_ended`` releases the last run.  A
+row that comes after its run was loaded is judged alone and takes the next id.
+
+Each micro-batch ends with one table segment, written last.  Next to the table, in
+``_streams/<name>/<segment>``, lie the rows held back after it and the id that each arrival
+drew.  Only what belongs to finished segments is ever read.  So a stop at any point undoes
+the unfinished micro-batch as a whole, and its replay finds the ids it had drawn.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
+import re
+from dataclasses import dataclass, replace
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from serialstore.plans.load import ORDER, PROVENANCE, plan_load
-from serialstore.session import cut_lineage
-from serialstore.sources.claims import table_claim
-from serialstore.sources.tables import (
-    append_segment,
-    create_table,
-    finished_segments,
-    is_missing_path,
-    max_value,
-    new_segment_name,
-    read_table,
-)
+from serialstore.plans.load import ORDER, PROVENANCE, RUN, plan_load
+from serialstore.session import WorkTables
+from serialstore.sources.draws import draw_for, known_draw, last_drawn, record_draw
+from serialstore.sources.tables import append_segment, create_table, finished_segments, new_segment_name, read_table
 from serialstore.spec import TableSpec
 
-STREAM_LOG = T.StructType(
-    [
-        T.StructField("query_id", T.StringType()),
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("start_after", T.LongType()),
-        T.StructField("new_arrivals", T.LongType()),
-        T.StructField("max_seq", T.LongType()),
-        T.StructField("committed_at", T.TimestampType()),
-    ]
-)
-SEEN = T.StructType([T.StructField("seq", T.LongType())])
+NUMBERED = T.StructType([T.StructField(ORDER, T.LongType()), T.StructField("id", T.LongType())])
 
 
-def _area(table_path: str, name: str) -> str:
-    return f"{table_path.rstrip('/')}/_streams/{name}"
+@dataclass(frozen=True)
+class Step:
+    """A micro-batch that was loaded: its place in the stream, its batch of which query, and its segment."""
 
+    number: int
+    batch: str
+    segment: str
 
-def _read_or_none(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as err:
-        if is_missing_path(err):
-            return None
-        raise
 
+def finished_steps(spark: SparkSession, table_path: str, name: str) -> list[Step]:
+    """The stream's steps so far, in order."""
+    pattern = re.compile(re.escape(name) + r"\.step(\d+)\.(.+)-[0-9a-f]+")
+    found = [(pattern.fullmatch(s), s) for s in finished_segments(spark, table_path) or []]
+    return sorted((Step(int(m[1]), m[2], s) for m, s in found if m), key=lambda step: step.number)
 
-def micro_batch_loader(
-    spec: TableSpec, load_runs: DataFrame, table_path: str, name: str
-):
-    """The ``foreachBatch`` function that applies one micro-batch of arrivals to the table."""
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        # Batch loads and other streams wait while a micro-batch draws ids and checks keys.
-        with table_claim(batch.sparkSession, table_path, f"stream-{name}") as claim:
-            claim.hold = False
-            load_batch(batch, batch_id)
+def _area(table_path: str, name: str, segment: str) -> str:
+    return f"{table_path.rstrip('/')}/_streams/{name}/{segment}"
 
-    def load_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # Spark keeps this id in the checkpoint, so it survives restarts.
-        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
-        area = _area(table_path, name)
-        log = _read_or_none(spark, STREAM_LOG, f"{area}/log")
+
+def numbered_arrivals(spark: SparkSession, table_path: str, name: str) -> DataFrame:
+    """(seq, id): the id that each arrival of the stream drew, whether its row was stored or not."""
+    paths = [f"{_area(table_path, name, step.segment)}/numbered" for step in finished_steps(spark, table_path, name)]
+    return spark.read.schema(NUMBERED).parquet(*paths) if paths else spark.createDataFrame([], NUMBERED)
+
+
+def load_step(
+    spec: TableSpec, batch: DataFrame, load_runs: DataFrame, table_path: str, name: str, batch_name: str, source_ended: bool = False
+) -> None:
+    """Load one micro-batch and what was held back before it, but for its latest run unless the source has ended."""
+    spark = batch.sparkSession
+    steps = finished_steps(spark, table_path, name)
+    if any(step.batch == batch_name for step in steps):
+        return  # Spark replays a micro-batch whose end it did not see.
+    work = WorkTables(spark, f"stream-{name}")
+    try:
+        rows = batch.dropDuplicates([ORDER])
+        if steps:
+            held = spark.read.schema(batch.schema).parquet(f"{_area(table_path, name, steps[-1].segment)}/held")
+            rows = rows.unionByName(held).dropDuplicates([ORDER])
+        rows = work.save(rows)
+        first, latest = rows.agg(F.min(ORDER), F.max(RUN)).head()
+        if steps and first is not None:
+            # Copies of loaded arrivals are dropped; files in arrival order leave few rows to compare with.
+            known = numbered_arrivals(spark, table_path, name).filter(F.col(ORDER) >= first)
+            rows = rows.join(known, on=ORDER, how="left_anti")
+        complete = F.lit(True) if source_ended or latest is None else F.col(RUN) < latest
+
+        number = steps[-1].number + 1 if steps else 0
+        draw_name = f"{name}.step{number}"
+        recorded = known_draw(spark, table_path, draw_name)
+        start = recorded.start_after if recorded else last_drawn(spark, spec, table_path)
         table = read_table(spark, spec, table_path)
+        plan = plan_load(spec, rows.filter(complete), load_runs, table, start, work)
         serial = spec.serial or "id"
-        if log is not None:
-            state = log.agg(
-                F.max(F.when(F.col("query_id") == query_id, F.col("batch_id"))), F.min("start_after"), F.sum("new_arrivals"), F.max("max_seq")
-            ).collect()[0]
-        else:
-            state = (None, None, None, None)
-        if state[0] is not None and batch_id <= state[0]:
-            return
-        start_after = int(state[1]) if state[1] is not None else _first_start(spark, area, max_value(table, serial))
-        numbered_so_far = int(state[2] or 0)
-        max_seq = state[3]
-
-        arrivals = batch.dropDuplicates([ORDER])
-        if max_seq is not None:
-            seen = _read_or_none(spark, SEEN, f"{area}/seen")
-            maybe_seen = arrivals.filter(F.col(ORDER) <= F.lit(max_seq))
-            if seen is not None:
-                maybe_seen = maybe_seen.join(seen, on=ORDER, how="left_anti")
-            arrivals = arrivals.filter(F.col(ORDER) > F.lit(max_seq)).unionByName(maybe_seen)
-        arrivals = cut_lineage(arrivals)
-        summary = arrivals.agg(F.count(F.lit(1)), F.max(ORDER)).collect()[0]
-        new_count, batch_max = int(summary[0]), summary[1]
-        if new_count == 0:
-            _log(spark, area, query_id, batch_id, start_after, 0, max_seq)
-            return
-
-        base = start_after + numbered_so_far
-        plan = plan_load(spec, arrivals, load_runs, table, base)
-        # A stop between the segment and the log repeats this batch; its finished segment then stands.
-        segment = f"{name}-{query_id}-b{batch_id}"
-        if not any(s.rpartition("-")[0] == segment for s in finished_segments(spark, table_path) or []):
-            append_segment(plan.inserted, spec, table_path, new_segment_name(segment), extra=PROVENANCE)
-        arrivals.select(ORDER).write.mode("append").parquet(f"{area}/seen")
-        top = batch_max if max_seq is None else max(int(batch_max), int(max_seq))
-        _log(spark, area, query_id, batch_id, start_after, new_count, top)
-
-    return apply
+        draw = draw_for(plan.arrivals, [c for c in plan.arrivals.columns if c not in (serial, "bad")], draw_name, start)
+        if draw != recorded:
+            if recorded:  # The step that stopped had other rows, so these need ids of their own.
+                start = last_drawn(spark, spec, table_path)
+                plan = plan_load(spec, rows.filter(complete), load_runs, table, start, work)
+                draw = replace(draw, start_after=start, last_id=start + draw.rows)
+            record_draw(spark, table_path, draw)
+
+        segment = new_segment_name(f"{draw_name}.{batch_name}")
+        area = _area(table_path, name, segment)
+        rows.filter(~complete).write.parquet(f"{area}/held")
+        plan.arrivals.select(ORDER, F.col(serial).alias("id")).write.parquet(f"{area}/numbered")
+        append_segment(plan.inserted, spec, table_path, segment, extra=PROVENANCE)
+    finally:
+        work.drop()
+
+
+def micro_batch_loader(spec: TableSpec, load_runs: DataFrame, table_path: str, name: str):
+    """The ``foreachBatch`` function that applies one micro-batch of arrivals to the table."""
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        # Spark keeps this id in the checkpoint, so it survives restarts.
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "query"
+        load_step(spec, batch, load_runs, table_path, name, f"{query}.batch{batch_id}")
 
-def _first_start(spark: SparkSession, area: str, start_after: int) -> int:
-    """The id the stream starts after, recorded before its first rows are written."""
-    schema = T.StructType([T.StructField("start_after", T.LongType())])
-    known = _read_or_none(spark, schema, f"{area}/start")
-    row = known.agg(F.min("start_after")).collect()[0][0] if known is not None else None
-    if row is not None:
-        return int(row)
-    spark.createDataFrame([(start_after,)], schema).coalesce(1).write.mode("append").parquet(f"{area}/start")
-    return start_after
+    return apply
 
 
-def _log(spark: SparkSession, area: str, query_id: str, batch_id: int, start_after: int, new: int, max_seq) -> None:
-    now = _dt.datetime.now(_dt.timezone.utc)
-    row = [(query_id, int(batch_id), int(start_after), int(new), None if max_seq is None else int(max_seq), now)]
-    spark.createDataFrame(row, STREAM_LOG).coalesce(1).write.mode("append").parquet(f"{area}/log")
+def release_last_run(
+    spark: SparkSession, spec: TableSpec, batch_schema: T.StructType, load_runs: DataFrame, table_path: str, name: str
+) -> None:
+    """Load the run that the stream still holds back, since no more of its rows will come."""
+    steps = finished_steps(spark, table_path, name)
+    if steps:
+        nothing = spark.createDataFrame([], batch_schema)
+        load_step(spec, nothing, load_runs, table_path, name, f"end{steps[-1].number + 1}", source_ended=True)
 
 
 def ingest_folder(
@@ -155,12 +137,14 @@ def ingest_folder(
     name: str = "stream",
     files_per_trigger: int = 1,
     until_caught_up: bool = True,
+    source_ended: bool = False,
 ):
     """Stream the batch files of ``source_dir`` into the table at ``table_path``.
 
     With ``until_caught_up`` the query processes every file present and stops
-    (``availableNow``); otherwise it keeps polling and the caller owns the
-    returned ``StreamingQuery``.
+    (``availableNow``); otherwise it keeps polling and the caller owns the returned
+    ``StreamingQuery``.  ``source_ended`` says that no more files will come, so that the
+    last run is loaded as well once the stream has caught up.
     """
     create_table(spark, spec, table_path)
     stream = (
@@ -173,8 +157,10 @@ def ingest_folder(
         .option("checkpointLocation", checkpoint_location)
         .queryName(f"{spec.name}_{name}")
     )
-    if until_caught_up:
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-        return query
-    return writer.start()
+    if not until_caught_up:
+        return writer.start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    if source_ended:
+        release_last_run(spark, spec, batch_schema, load_runs, table_path, name)
+    return query

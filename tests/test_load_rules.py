@@ -4,17 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
-from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from serialstore.plans.load import LoadNameUsed, LoadRejected, load, plain_append, plan_load
-from serialstore.plans.signups import concurrent_signup_load
+from serialstore.plans.signups import load_together
 from serialstore.plans.visits import concurrent_visit_append, first_start_seed
 from serialstore.session import shared_dir
-from serialstore.sources.claims import TableClaimed
 from serialstore.sources.tables import (
     TableExistsError,
     TableMissingError,
@@ -25,14 +23,6 @@ from serialstore.sources.tables import (
 from serialstore.spec import LOAD_RUNS, NOTES, SIGNUP_BATCH, USERS, VISIT_BATCH, VISITS
 
 T0 = dt.datetime(2024, 5, 1, 12, 0, 0)
-SEED = [
-    ("Орлова Вера", "vera@example.org", 29),
-    ("Белов Фёдор", "fedor@example.org", 35),
-    ("Зайцева Нина", "nina@example.org", 42),
-    ("Громов Лев", "lev@example.org", 24),
-    ("Соколова Дарья", "daria@example.org", 38),
-]
-
 
 def _table(name: str) -> str:
     return f"{tempfile.mkdtemp(prefix='serialstore-test-')}/{name}"
@@ -47,31 +37,41 @@ def _signups(spark, rows):
     return spark.createDataFrame(rows, SIGNUP_BATCH)
 
 
-def _seed_batch(spark, run_id=1, first_seq=1):
-    return _signups(spark, [(run_id, first_seq + i, n, e, a) for i, (n, e, a) in enumerate(SEED)])
+def _people(spark, *emails, run_id=1, first_seq=1):
+    """One sign-up for each email, in this order."""
+    return _signups(spark, [(run_id, first_seq + i, f"Owner of {e}", e, 30 + i) for i, e in enumerate(emails)])
 
 
 def _users(spark, path):
     return sorted(read_table(spark, USERS, path).collect(), key=lambda r: r.id)
 
 
-def test_seed_into_empty_table(spark):
+def test_the_first_load_numbers_from_one(spark):
     path = _table("users")
-    result = load(spark, USERS, _seed_batch(spark), _runs(spark, 1), path)
+    result = load(spark, USERS, _people(spark, "a@x", "b@x", "c@x"), _runs(spark, 1), path)
     rows = _users(spark, path)
-    assert [r.id for r in rows] == [1, 2, 3, 4, 5]
+    assert [(r.id, r.email) for r in rows] == [(1, "a@x"), (2, "b@x"), (3, "c@x")]
     assert {r.created_at for r in rows} == {T0 + dt.timedelta(hours=1)}
-    assert sorted(r.id for r in result.rows.collect()) == [1, 2, 3, 4, 5]
+    assert sorted(r.id for r in result.rows.collect()) == [1, 2, 3]
 
 
-def test_seed_again_inserts_nothing_but_uses_ids(spark):
+def test_a_repeated_batch_inserts_nothing_but_uses_ids(spark):
     path = _table("users")
-    runs = _runs(spark, 1)
-    load(spark, USERS, _seed_batch(spark), runs, path, load_name="a")
-    again = load(spark, USERS, _seed_batch(spark), runs, path, load_name="b")
+    batch, runs = _people(spark, "a@x", "b@x"), _runs(spark, 1)
+    load(spark, USERS, batch, runs, path, load_name="a")
+    again = load(spark, USERS, batch, runs, path, load_name="b")
     assert again.rows.count() == 0
-    assert len(_users(spark, path)) == 5
-    assert again.last_id == 10
+    assert len(_users(spark, path)) == 2
+    assert again.last_id == 4
+
+
+def test_no_id_is_drawn_twice(spark):
+    path = _table("users")
+    load(spark, USERS, _people(spark, "a@x", "a@x"), _runs(spark, 1), path)
+    load(spark, USERS, _signups(spark, [(2, 3, None, "bad@x", 1)]), _runs(spark, 2), path)
+    load(spark, USERS, _people(spark, "b@x", run_id=3, first_seq=4), _runs(spark, 3), path)
+    # Id 2 went to the skipped copy and id 3 to the rejected run.
+    assert [(r.id, r.email) for r in _users(spark, path)] == [(1, "a@x"), (4, "b@x")]
 
 
 def test_skipped_rows_use_up_ids_first_arrival_wins(spark):
@@ -83,13 +83,10 @@ def test_skipped_rows_use_up_ids_first_arrival_wins(spark):
 
 def test_known_email_keeps_stored_row_and_case_matters(spark):
     path = _table("users")
-    load(spark, USERS, _seed_batch(spark), _runs(spark, 1, 2), path, load_name="seed")
-    batch = _signups(spark, [(2, 10, "Другая", "vera@example.org", 77), (2, 11, "Вера", "Vera@example.org", 30)])
+    load(spark, USERS, _people(spark, "kept@x"), _runs(spark, 1, 2), path, load_name="first")
+    batch = _signups(spark, [(2, 10, "Newcomer", "kept@x", 77), (2, 11, "Capital", "Kept@x", 30)])
     load(spark, USERS, batch, _runs(spark, 1, 2), path, load_name="more")
-    rows = _users(spark, path)
-    vera = [r for r in rows if r.email == "vera@example.org"]
-    assert len(vera) == 1 and vera[0].age == 29
-    assert any(r.email == "Vera@example.org" for r in rows)
+    assert [(r.full_name, r.email) for r in _users(spark, path)] == [("Owner of kept@x", "kept@x"), ("Capital", "Kept@x")]
 
 
 def test_bad_row_rejects_whole_run_only(spark):
@@ -157,11 +154,11 @@ def test_restart_after_commit_without_log_row(spark):
 
 def test_plain_append_fails_on_known_key(spark):
     path = _table("users")
-    load(spark, USERS, _seed_batch(spark), _runs(spark, 1), path)
-    again = spark.createDataFrame([(99, "X", "vera@example.org", 1, T0)], USERS.schema)
+    load(spark, USERS, _people(spark, "kept@x"), _runs(spark, 1), path)
+    again = spark.createDataFrame([(99, "X", "kept@x", 1, T0), (100, "Y", "new@x", 1, T0)], USERS.schema)
     with pytest.raises(LoadRejected):
         plain_append(spark, USERS, again, path)
-    assert len(_users(spark, path)) == 5
+    assert [r.email for r in _users(spark, path)] == ["kept@x"]
 
 
 def test_create_rules_and_missing_table(spark):
@@ -182,11 +179,11 @@ def test_first_start_seed_only_once(spark):
     assert [(r.id, r.message) for r in read_table(spark, VISITS, path).collect()] == [(1, "hello")]
 
 
-def test_concurrent_writers_keep_emails_unique(spark):
+def test_batches_of_several_writers_keep_emails_unique(spark):
     path = _table("users")
     create_table(spark, USERS, path)
     rows = [(1 + i % 3, i, f"N{i}", f"e{i % 7}@x", 20) for i in range(1, 40)]
-    concurrent_signup_load(spark, _signups(spark, rows), _runs(spark, 1, 2, 3), path, writers=3)
+    load_together(spark, [_signups(spark, rows[i::3]) for i in range(3)], _runs(spark, 1, 2, 3), path)
     got = _users(spark, path)
     assert len(got) == 7 and len({r.email for r in got}) == 7
     assert len({r.id for r in got}) == 7
@@ -206,50 +203,36 @@ def test_concurrent_visit_writers_write_every_run_once(spark):
 
 def test_a_load_name_stands_for_one_batch(spark, tmp_path):
     path = str(tmp_path / "users")
-    load(spark, USERS, _seed_batch(spark), _runs(spark, 1), path, load_name="nightly")
+    load(spark, USERS, _people(spark, "a@x", "b@x"), _runs(spark, 1), path, load_name="nightly")
     before = _users(spark, path)
-    other = _seed_batch(spark).withColumn("seq", F.col("seq") + 100)
-    with pytest.raises(LoadNameUsed):
-        load(spark, USERS, other, _runs(spark, 1), path, load_name="nightly")
+    # Other arrival numbers, and other people under the same numbers.
+    for other in (_people(spark, "a@x", "b@x", first_seq=100), _people(spark, "c@x", "d@x")):
+        with pytest.raises(LoadNameUsed):
+            load(spark, USERS, other, _runs(spark, 1), path, load_name="nightly")
     assert _users(spark, path) == before
 
 
 def test_stops_around_a_commit_change_nothing(spark, tmp_path):
-    whole, stopped = str(tmp_path / "whole"), str(tmp_path / "stopped")
-    load(spark, USERS, _seed_batch(spark), _runs(spark, 1), whole, load_name="a")
-    result = load(spark, USERS, _seed_batch(spark), _runs(spark, 1), stopped, load_name="a")
-    columns = [c for c in USERS.columns]
-    plain = lambda path: [tuple(r[c] for c in columns) for r in _users(spark, path)]
-    assert result.last_id >= max(r[0] for r in plain(whole))
+    batch, runs, path = _people(spark, "a@x", "b@x", "a@x"), _runs(spark, 1), str(tmp_path / "users")
+    result = load(spark, USERS, batch, runs, path, load_name="a")
+    whole = _users(spark, path)
     # After the commit: a restart finds it finished.
-    load(spark, USERS, _seed_batch(spark), _runs(spark, 1), stopped, load_name="a")
-    assert plain(stopped) == plain(whole)
+    load(spark, USERS, batch, runs, path, load_name="a")
+    assert _users(spark, path) == whole
     # During the commit: without its end mark the segment is not read, and a restart writes it again.
     (Path(result.segments[0]) / "_SUCCESS").unlink()
-    assert plain(stopped) == []
-    load(spark, USERS, _seed_batch(spark), _runs(spark, 1), stopped, load_name="a")
-    assert plain(stopped) == plain(whole)
-
-
-def test_loads_that_start_together_store_each_row_once(spark, tmp_path):
-    path = str(tmp_path / "users")
-    with ThreadPoolExecutor(2) as pool:
-        starts = [pool.submit(load, spark, USERS, _seed_batch(spark), _runs(spark, 1), path) for _ in range(2)]
-        appended = sorted(start.result().rows.count() for start in starts)
-    rows = _users(spark, path)
-    assert appended == [0, 5]
-    assert len(rows) == 5 and len({r.id for r in rows}) == 5
+    assert _users(spark, path) == []
+    load(spark, USERS, batch, runs, path, load_name="a")
+    assert _users(spark, path) == whole
 
 
-def test_a_load_stopped_part_way_keeps_the_table_until_it_is_resumed(spark, tmp_path):
+def test_another_load_between_stop_and_restart_takes_other_ids(spark, tmp_path):
     path = str(tmp_path / "visits")
     batch = spark.createDataFrame([(r, r, f"m{r}", None) for r in (1, 2, 3)], VISIT_BATCH)
     runs = _runs(spark, 1, 2, 3, target="visits")
     load(spark, VISITS, batch, runs, path, load_name="first", through_run=2)
-    with pytest.raises(TableClaimed):
-        load(spark, VISITS, batch, runs, path, load_name="second", claim_wait=0)
+    load(spark, VISITS, batch, runs, path, load_name="second")
     load(spark, VISITS, batch, runs, path, load_name="first")
-    load(spark, VISITS, batch, runs, path, load_name="second", claim_wait=0)
     rows = sorted((r.id, r.message) for r in read_table(spark, VISITS, path).collect())
     assert rows == [(1, "m1"), (2, "m2"), (3, "m3"), (4, "m1"), (5, "m2"), (6, "m3")]
 

@@ -41,10 +41,10 @@ def test_html_escape(spark):
 
 
 def test_report_line_layout(spark):
-    row = (1, "Орлова Вера", "vera@example.org", 29)
+    row = (7, "Имя", "reader@example.org", 51)
     df = spark.createDataFrame([row], "id BIGINT, n STRING, e STRING, a INT")
     line = df.select(fixed_width_line([F.col("id"), F.col("n"), F.col("e"), F.col("a")])).collect()[0][0]
-    assert line == "  1  Орлова Вера          vera@example.org        29"
+    assert line == "  7  Имя                  reader@example.org      51"
     assert len(line) == 52
 
 

@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from serialstore.plans.common import given_table
+from serialstore.plans.common import given_table, staged_table
+from serialstore.plans.signups import loaded_users_table
+from serialstore.plans.visits import run_visit_load
 from serialstore.session import workspace
+from serialstore.sources.backup import back_up, restore
 from serialstore.sources.tables import TableExistsError, create_table, read_table
-from serialstore.spec import CONTACTS, NOTES, TableSpec
+from serialstore.spec import CONTACTS, NOTES, USERS, VISITS, TableSpec
 
 
 def keep_durably(spark: SparkSession, spec: TableSpec, rows: DataFrame, path: str) -> DataFrame:
@@ -44,3 +47,21 @@ def contacts_volume_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contacts table kept at a fixed location and read back whole from a new session."""
     path = f"{workspace(spark, 'contacts_volume')}/contacts"
     return keep_durably(spark, CONTACTS, given_table(spark, CONTACTS, data_dir), path)
+
+
+def store_backup_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back up the loaded store, restore it elsewhere, and return each table's rows and next id.
+
+    Fails if a restored table differs from its original.
+    """
+    job = "store_backup_restore"
+    specs = {"users": USERS, "visits": VISITS, "contacts": CONTACTS, "notes": NOTES}
+    paths = {
+        "users": loaded_users_table(spark, data_dir, job),
+        "visits": run_visit_load(spark, data_dir, job)[0],
+        "contacts": staged_table(spark, CONTACTS, data_dir, job),
+        "notes": staged_table(spark, NOTES, data_dir, job),
+    }
+    place = workspace(spark, job)
+    back_up(spark, {name: (specs[name], path) for name, path in paths.items()}, f"{place}/backup")
+    return restore(spark, specs, f"{place}/backup", f"{place}/restored")

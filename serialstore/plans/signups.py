@@ -47,7 +47,8 @@ def load_signups(spark: SparkSession, batch: DataFrame, runs: DataFrame, users_p
     return load(spark, USERS, batch, runs, users_path, **options)
 
 
-def _loaded_users(spark: SparkSession, data_dir: str, job: str) -> str:
+def loaded_users_table(spark: SparkSession, data_dir: str, job: str) -> str:
+    """Location of a users table after the sign-up load."""
     path = staged_table(spark, USERS, data_dir, job)
     load_signups(spark, signups(spark, data_dir), load_runs(spark, data_dir), path, load_name="signups")
     return path
@@ -55,7 +56,7 @@ def _loaded_users(spark: SparkSession, data_dir: str, job: str) -> str:
 
 def loaded_users(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     """The users table after the sign-up load."""
-    return read_table(spark, USERS, _loaded_users(spark, data_dir, job))
+    return read_table(spark, USERS, loaded_users_table(spark, data_dir, job))
 
 
 def users_seed_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,13 +68,13 @@ def users_seed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def users_load_and_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sign-ups, write the users table, then list every user by id with ``pos``."""
-    path = _loaded_users(spark, data_dir, "users_load_and_list")
+    path = loaded_users_table(spark, data_dir, "users_load_and_list")
     return ordered(read_table(spark, USERS, path), "id").select(*LIST_COLUMNS)
 
 
 def users_total_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of users after the sign-up load."""
-    path = _loaded_users(spark, data_dir, "users_total_after_load")
+    path = loaded_users_table(spark, data_dir, "users_total_after_load")
     return row_count(read_table(spark, USERS, path), "total")
 
 
@@ -221,7 +222,7 @@ def users_report_lines(users: DataFrame) -> DataFrame:
 
 def users_fixed_width_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """After the sign-up load: the fixed-width users report, also written as ordered text files."""
-    path = _loaded_users(spark, data_dir, "users_fixed_width_report")
+    path = loaded_users_table(spark, data_dir, "users_fixed_width_report")
     lines = cut_lineage(users_report_lines(read_table(spark, USERS, path)))
     write_ordered_text(lines, "pos", "line", f"{workspace(spark, 'users_report')}/report")
     return lines

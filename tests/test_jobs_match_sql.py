@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from serialstore.plans import audits, durable, pages, reports, signups, visits
+from serialstore.plans import audits, contacts, durable, pages, reports, signups, visits
 from serialstore.plans.sql import statement
 from tests.conftest import duck_rows, normalized
 
@@ -40,6 +40,8 @@ JOBS = {
     "visits_late_arrivals": audits.visits_late_arrivals,
     "notes_volume_roundtrip": durable.notes_volume_roundtrip,
     "contacts_volume_roundtrip": durable.contacts_volume_roundtrip,
+    "contacts_into_users": contacts.contacts_into_users,
+    "store_backup_restore": durable.store_backup_restore,
     "contacts_append_signups": signups.contacts_append_signups,
     "rejected_signups_recovery": signups.rejected_signups_recovery,
     "visits_html_page": pages.visits_html_page,
@@ -59,7 +61,8 @@ def test_small_scale(spark, small_dir, name):
 ODD_JOBS = ["users_seed_load", "email_conflicts", "check_unique", "signup_violations", "rejected_runs",
             "visit_client_run", "visit_run_summary", "load_audit", "users_html_page", "users_fixed_width_report",
             "users_email_case_collisions", "visits_late_arrivals", "users_constraint_audit", "contacts_append_signups", "rejected_signups_recovery",
-            "visits_html_page", "store_growth_daily", "client_release_report", "contacts_email_report"]
+            "visits_html_page", "store_growth_daily", "client_release_report", "contacts_email_report",
+            "contacts_into_users", "store_backup_restore"]
 
 
 @pytest.mark.parametrize("name", ODD_JOBS)

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from serialstore.llm.ordering import running_totals
 from serialstore.llm.token_ids import default_tokenizer, text_encoder
 from serialstore.session import WorkTables
 
@@ -30,8 +31,8 @@ PACKET = 128
 END_OF_TEXT = 0
 # Shares are counted in this fraction of a token.
 FINE = 1024
-# A mixture names its sources; more than this is taken for a mistaken source column.
-MAX_SOURCES = 10_000
+# The largest sources have a queue each, all others share the last one.
+QUEUES = 256
 # Tokens put into one output batch.
 BATCH_TOKENS = 4_000_000
 
@@ -131,18 +132,33 @@ def pack(
     Returns (doc_id, source, start, length, doc_tokens, sequence_id, offset, ids),
     ids being little-endian 32-bit.  A null or empty text is its end token, a null
     source is a source, repeated rows are packed each, an empty table gives no rows.
+    Of more than QUEUES sources the smallest share one queue and their weights.
     """
+    spark = docs.sparkSession
     tokens = work.save(tokenised(docs, tokenizer))
-    queues = tokens.groupBy("source", "part").agg(F.sum("size").alias("_sum"))
+    sums = work.save(tokens.groupBy("source", "part").agg(F.sum("size").alias("_held")))
+    totals = work.save(sums.groupBy("source").agg(F.sum("_held").alias("total")))
+    largest = totals.orderBy(F.col("total").desc(), "source").limit(QUEUES - 1).collect()
+    largest.sort(key=lambda row: (row["source"] is not None, row["source"]))
+    number = {row["source"]: i for i, row in enumerate(largest)}
+    shared = totals.agg(F.coalesce(F.sum("total"), F.lit(0))).head()[0] - sum(row["total"] for row in largest)
+    queued_tokens = [row["total"] for row in largest] + [shared] * (shared > 0)
+    shares: list[float] = queued_tokens
+    if weights:
+        shares = [weights.get(source, 0.0) for source in number]
+        shares += [sum(weight for source, weight in weights.items() if source not in number)] * (shared > 0)
+    plan = RoundRobin(queued_tokens, shares, sequence, packet)
+
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    queues = work.save(queues.withColumn("_before", F.coalesce(F.sum("_sum").over(earlier), F.lit(0))))
-    sources = queues.groupBy("source").agg(F.sum("_sum").alias("total")).orderBy("source").limit(MAX_SOURCES + 1).collect()
-    if len(sources) > MAX_SOURCES:
-        raise ValueError(f"a mixture of more than {MAX_SOURCES} sources")
-    totals = [row["total"] for row in sources]
-    shares = [weights.get(row["source"], 0.0) for row in sources] if weights else totals
-    plan = RoundRobin(totals, shares, sequence, packet)
-    number = {row["source"]: i for i, row in enumerate(sources)}
+    own = spark.createDataFrame([(source,) for source in number], f"_own {dict(tokens.dtypes)['source']}")
+    here = sums["source"].eqNullSafe(own["_own"])
+    queues = sums.join(F.broadcast(own), here, "left_semi").withColumn("_before", F.coalesce(F.sum("_held").over(earlier), F.lit(0)))
+    if shared:
+        # In the shared queue the sources take turns by partition.
+        rest = sums.join(F.broadcast(own), here, "left_anti")
+        rest = running_totals(rest, [F.col("part"), F.col("source")], "_held", work, "_through")
+        queues = queues.union(rest.select("source", "part", "_held", F.col("_through") - F.col("_held")))
+    queues = work.save(queues)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,7 +169,7 @@ def pack(
 
     def _pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         size = batch.column("size").to_numpy()
-        source = np.array([number[s] for s in batch.column("source").to_pylist()], np.int64)
+        source = np.array([number.get(s, len(number)) for s in batch.column("source").to_pylist()], np.int64)
         doc, start, length, at = cut(plan, source, batch.column("first").to_numpy(), size, sequence)
         raw = b"".join(batch.column("ids").to_pylist())
         ids = np.frombuffer(raw, f"<u{len(raw) // int(size.sum())}").astype("<u4")

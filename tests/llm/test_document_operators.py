@@ -84,6 +84,27 @@ def test_pieces_rebuild_every_document(spark, data_dir):
     assert all(a + n == b for (a, n), (b, _) in zip(spans, spans[1:])) and spans[0][0] == 0
 
 
+def test_special_tokens_keep_their_id(spark):
+    table = spark.createDataFrame([(1, "one<|endoftext|>", "s")], "doc_id long, text string, source string")
+    (piece,) = packing.pack(table, packing.default_tokenizer(), WorkTables(spark)).collect()
+    ids = [int.from_bytes(piece["ids"][at : at + 4], "little") for at in range(0, len(piece["ids"]), 4)]
+    assert ids[-2:] == [50256, 0]
+
+
+def test_more_sources_than_queues_are_packed_whole(spark, monkeypatch):
+    monkeypatch.setattr(packing, "QUEUES", 5)
+    rows = [(i, _text(i, 24) * (1 + 40 * (i < 3)), f"s{i}" if i < 3 else f"site-{i // 2}") for i in range(3_000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    pieces = packing.pack(table, packing.default_tokenizer(), WorkTables(spark)).collect()
+    spans = sorted((r["sequence_id"] * 1024 + r["offset"], r["length"]) for r in pieces)
+    assert spans[0][0] == 0 and all(a + n == b for (a, n), (b, _) in zip(spans, spans[1:]))
+    sizes = {r["doc_id"]: r["doc_tokens"] for r in pieces}
+    assert len(sizes) == 3_000 and sum(sizes.values()) == sum(n for _, n in spans)
+    # The large sources have their share of every sequence, though they come first in the table.
+    last = [r for r in pieces if r["sequence_id"] == spans[-1][0] // 1024 - 1]
+    assert {"s0", "s1", "s2"} <= {r["source"] for r in last}
+
+
 def test_fingerprints_link_copies(spark, data_dir):
     rows = {r["doc_id"]: r for r in simhash.document_components(spark, data_dir).collect()}
     assert rows[43]["component_id"] == 3 and rows[41]["component_id"] == rows[42]["component_id"] == 40
@@ -167,3 +188,32 @@ def test_stages_keep_columns_and_take_empty_tables(spark, docs):
     assert packing.pack(docs.limit(0), packing.default_tokenizer(), WorkTables(spark)).count() == 0
     single = simhash.keep_one_of_each(docs, WorkTables(spark)).select("doc_id").collect()
     assert len(single) == len({r[0] for r in single}) and {r[0] for r in single} >= set(range(41))
+
+
+def test_a_line_goes_only_if_it_is_near_one_that_stays(spark):
+    draw = random.Random(9)
+    chain = [draw.choices(WORDS, k=15)]
+    for i in range(15):
+        chain.append([f"new{i}" if at == i else word for at, word in enumerate(chain[-1])])
+    rows = [(i, " ".join(words)) for i, words in enumerate(chain)]
+    table = spark.createDataFrame([(i, t, "en", "s", *EXTRA) for i, t in rows], SCHEMA)
+    left = [r["doc_id"] for r in line_dedup.drop_repeated_lines(table, WorkTables(spark)).filter("text != ''").collect()]
+    # Up to three of fifteen words may differ.
+    assert sorted(left) == [0, 4, 8, 12]
+
+
+def test_every_near_pair_of_lines_is_found(spark):
+    draw = random.Random(2)
+    lines = [draw.choices(WORDS, k=n) for n in (6, 9, 11, 12, 13, 14, 20, 33, 45, 80) for _ in range(4)]
+    for words in list(lines):
+        for _ in range(3):
+            copy = list(words)
+            for at in sorted(draw.sample(range(len(copy)), max(1, len(copy) // draw.choice((4, 5, 6, 9)))), reverse=True):
+                copy[at : at + 1] = draw.choice([[], ["other"], [copy[at], "more"], [copy[at] + "s"], [copy[at][:2], copy[at][2:]]])
+            lines.append(copy)
+    texts = sorted({" ".join(words) for words in lines})
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["text"]: r["component"] for r in line_dedup.near_lines(table, WorkTables(spark)).collect()}
+    pairs = [(a, b) for i, a in enumerate(texts) for b in texts[:i] if min(len(a), len(b)) >= line_dedup.MIN_CHARS]
+    near = [pair for pair, is_near in zip(pairs, line_dedup.near_pairs(pairs), strict=True) if is_near]
+    assert len(near) > 50 and all(a in found and found[a] == found.get(b) for a, b in near)

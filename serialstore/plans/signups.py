@@ -27,6 +27,7 @@ from serialstore.plans.common import (
 from serialstore.plans.load import (
     ORDER,
     RUN,
+    LoadRejected,
     LoadResult,
     checked_arrivals,
     load,
@@ -109,9 +110,21 @@ def email_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emails a plain append of all sign-ups would repeat (stored, or carried twice or more)."""
-    arrivals = apply_cuts(one_per_arrival(signups(spark, data_dir)), USERS).select(ORDER, "email")
-    return unique_key_report(arrivals, given_table(spark, USERS, data_dir), "email")
+    """Try to append all sign-ups to users without a conflict rule, and list the emails that forbid it.
+
+    One row per email that is stored or carried twice or more.  Fails if the append went
+    through although there are any.
+    """
+    path = staged_table(spark, USERS, data_dir, "check_unique")
+    arrivals = one_per_arrival(signups(spark, data_dir)).drop(RUN)
+    report = cut_lineage(unique_key_report(apply_cuts(arrivals, USERS), read_table(spark, USERS, path), "email"))
+    try:
+        plain_append(spark, USERS, arrivals, path, order_by=ORDER)
+    except LoadRejected:
+        return report
+    if not report.isEmpty():
+        raise RuntimeError("users took emails that are stored or come twice")
+    return report
 
 
 def approx_distinct_signup_emails(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,9 +100,11 @@ def test_more_sources_than_queues_are_packed_whole(spark, monkeypatch):
     assert spans[0][0] == 0 and all(a + n == b for (a, n), (b, _) in zip(spans, spans[1:]))
     sizes = {r["doc_id"]: r["doc_tokens"] for r in pieces}
     assert len(sizes) == 3_000 and sum(sizes.values()) == sum(n for _, n in spans)
-    # The large sources have their share of every sequence, though they come first in the table.
-    last = [r for r in pieces if r["sequence_id"] == spans[-1][0] // 1024 - 1]
-    assert {"s0", "s1", "s2"} <= {r["source"] for r in last}
+    # Half of each large source lies in the first half of the sequences, though it comes first in the table.
+    middle = spans[-1][0] // 1024 // 2
+    for source in ("s0", "s1", "s2"):
+        early = sum(r["length"] for r in pieces if r["source"] == source and r["sequence_id"] < middle)
+        assert abs(early - sum(r["length"] for r in pieces if r["source"] == source) / 2) <= 2 * packing.PACKET
 
 
 def test_fingerprints_link_copies(spark, data_dir):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import zlib
@@ -10,7 +11,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from serialstore.llm import line_dedup, mixing, packing, quality_rules, sharding, simhash
+from serialstore.llm import cells, line_dedup, mixing, packing, quality_rules, sharding, simhash
 from serialstore.session import WorkTables
 
 SCHEMA = "doc_id long, text string, lang string, source string, doc string, centre int, size int, line string"
@@ -219,3 +220,32 @@ def test_every_near_pair_of_lines_is_found(spark):
     pairs = [(a, b) for i, a in enumerate(texts) for b in texts[:i] if min(len(a), len(b)) >= line_dedup.MIN_CHARS]
     near = [pair for pair, is_near in zip(pairs, line_dedup.near_pairs(pairs), strict=True) if is_near]
     assert len(near) > 50 and all(a in found and found[a] == found.get(b) for a, b in near)
+
+
+def test_rows_of_different_chains_meet_in_a_cell(spark):
+    # Key 1 and 2 are large and mostly chain 100, key 3 is large and mixed, key 4 is small, key 5 has one chain.
+    rows = [(key, value, 100 if value < 30 else value) for key in (1, 2) for value in range(35 + key)]
+    rows += [(3, value, value % 7) for value in range(200, 230)] + [(4, 1, 100), (4, 500, 500)]
+    rows += [(5, value, 100) for value in range(20)]
+    work = WorkTables(spark, "cells")
+    keyed = work.save(spark.createDataFrame(rows, "key long, line long, chain long"))
+    dealt = cells.deal_chains(work.save(cells.merge_keys(keyed, "line", 8, work)), "line", 8, work).collect()
+    members = {}
+    for row in dealt:
+        members.setdefault(row.cell, set()).add(row.line)
+    met = {pair for cell in members.values() for pair in itertools.combinations(sorted(cell), 2)}
+    for key in range(1, 6):
+        chain = {value: chain for k, value, chain in rows if k == key}
+        assert {(a, b) for a, b in itertools.combinations(sorted(chain), 2) if chain[a] != chain[b]} <= met
+    assert max(map(len, members.values())) < 35
+
+
+def test_large_keys_share_lines_between_their_cells(spark):
+    rows = [(1, value, 400) for value in range(400)] + [(2, value, 50) for value in range(350, 400)]
+    keyed = spark.createDataFrame(rows, "key long, line long, rows long")
+    dealt = cells.deal_once(keyed, "line", 64, 8).collect()
+    members = {}
+    for row in dealt:
+        members.setdefault(row.cell, set()).add(row.line)
+    assert set().union(*members.values()) == set(range(400))
+    assert len(members) == 7 and set.intersection(*members.values())

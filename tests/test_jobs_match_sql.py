@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from serialstore.plans import audits, contacts, durable, pages, reports, signups, visits
+from serialstore.plans import audits, contacts, durable, pages, profiles, reports, signups, visits
 from serialstore.plans.sql import statement
 from tests.conftest import duck_rows, normalized
 
@@ -48,6 +48,7 @@ JOBS = {
     "store_growth_daily": reports.store_growth_daily,
     "client_release_report": reports.client_release_report,
     "contacts_email_report": reports.contacts_email_report,
+    "users_profile_history": profiles.users_profile_history,
 }
 
 
@@ -62,7 +63,7 @@ ODD_JOBS = ["users_seed_load", "email_conflicts", "check_unique", "signup_violat
             "visit_client_run", "visit_run_summary", "load_audit", "users_html_page", "users_fixed_width_report",
             "users_email_case_collisions", "visits_late_arrivals", "users_constraint_audit", "contacts_append_signups", "rejected_signups_recovery",
             "visits_html_page", "store_growth_daily", "client_release_report", "contacts_email_report",
-            "contacts_into_users", "store_backup_restore"]
+            "contacts_into_users", "store_backup_restore", "users_profile_history"]
 
 
 @pytest.mark.parametrize("name", ODD_JOBS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import itertools
 import os
 import random
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from serialstore.llm import cells, line_dedup, mixing, packing, quality_rules, sharding, simhash
-from serialstore.session import WorkTables
+from serialstore.session import WorkTables, shared_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, doc string, centre int, size int, line string"
 EXTRA = ("x", 1, 2, "y")
@@ -249,3 +250,11 @@ def test_large_keys_share_lines_between_their_cells(spark):
         members.setdefault(row.cell, set()).add(row.line)
     assert set().union(*members.values()) == set(range(400))
     assert len(members) == 7 and set.intersection(*members.values())
+
+
+def test_line_tables_are_deleted_once_used(spark):
+    """Of the tables that the removal of lines writes, only the numbers of the lines to drop stay."""
+    docs = spark.createDataFrame([(i, _text(i % 3, 60)) for i in range(6)], "doc_id long, text string")
+    before = set(glob.glob(f"{shared_dir(spark)}/serialstore-work/*/*"))
+    line_dedup.drop_repeated_lines(docs, WorkTables(spark, "lines")).count()
+    assert len(set(glob.glob(f"{shared_dir(spark)}/serialstore-work/*/*")) - before) == 1

@@ -9,6 +9,7 @@ import random
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -252,6 +253,25 @@ def test_large_keys_share_lines_between_their_cells(spark):
     assert len(members) == 7 and set.intersection(*members.values())
 
 
+def test_copies_with_joined_words_share_a_pair():
+    """Two changed letters can break eight pairs of neighbouring words; the ninth finds the copy."""
+    words = [f"w{i}" for i in range(18)]
+    joined = [*words[:2], "-".join(words[2:5]), *words[5:8], "-".join(words[8:11]), *words[11:]]
+    nothing = np.array([], np.uint64), np.array([], np.uint64)
+    line, pair, _ = line_dedup.rare_pairs([words, joined], nothing)
+    assert set(pair[line == 0]) & set(pair[line == 1])
+    assert np.bincount(line).tolist() == [9, 9]
+
+
+def test_keys_hold_places_and_words():
+    """Keys keep their high bits, and what does not fit its bits counts as unknown."""
+    keys = np.array([-1, 5 << 40, 1 << 62, 7 << 30], np.int64).view(np.uint64)
+    places, words = np.array([-1, 0, 1022, 1023]), np.array([0, 12, 1023, 1024])
+    key, place, count = line_dedup.parted_keys(line_dedup.placed_keys(keys, places, words).view(np.int64))
+    assert key.tolist() == (keys.view(np.int64) >> 20).tolist()
+    assert place.tolist() == [-1, 0, 1022, -1] and count.tolist() == [0, 12, 1023, 0]
+
+
 def test_line_tables_are_deleted_once_used(spark):
     """Of the tables that the removal of lines writes, only the numbers of the lines to drop stay."""
     docs = spark.createDataFrame([(i, _text(i % 3, 60)) for i in range(6)], "doc_id long, text string")

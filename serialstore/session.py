@@ -26,6 +26,7 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+ROWS_PER_PARTITION = 1_000_000
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> SparkSession:
@@ -90,6 +91,18 @@ def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
             spark.conf.set(name, before)
 
 
+def enough_partitions(df: DataFrame) -> AbstractContextManager[None]:
+    """Shuffles planned inside have a partition for each ROWS_PER_PARTITION rows of ``df``, or more.
+
+    Spark merges small partitions again, but with a fixed number of them a task's memory
+    would grow with the table.
+    """
+    spark = df.sparkSession
+    name = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    usual = int(spark.conf.get(name, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+    return _setting(spark, name, str(max(usual, -(-df.count() // ROWS_PER_PARTITION))))
+
+
 def brief_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Queries that run inside delete their shuffle files when they end.
 

@@ -1,11 +1,12 @@
-"""What the jobs' steps leave on disk."""
+"""What the jobs' steps leave on disk, and how many tasks they get."""
 
 from __future__ import annotations
 
 import glob
 import time
 
-from serialstore.session import WorkTables
+from serialstore import session
+from serialstore.session import WorkTables, enough_partitions
 
 
 def test_saved_tables_leave_no_shuffle_files(spark):
@@ -18,3 +19,13 @@ def test_saved_tables_leave_no_shuffle_files(spark):
     assert not files() - before
     assert saved.count() == 1000
     work.drop()
+
+
+def test_large_tables_get_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_PARTITION", 10)
+    df, name = spark.range(95), "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    before = spark.conf.get(name, None)
+    with enough_partitions(df):
+        assert spark.conf.get(name) == "10"
+        assert ", 10)" in df.repartitionByRange("id")._jdf.queryExecution().toString()
+    assert spark.conf.get(name, None) == before

@@ -74,7 +74,9 @@ def load_step(
             held = spark.read.schema(batch.schema).parquet(f"{_area(table_path, name, steps[-1].segment)}/held")
             rows = rows.unionByName(held).dropDuplicates([ORDER])
         rows = work.save(rows)
-        first, latest = rows.agg(F.min(ORDER), F.max(RUN)).head()
+        first, earliest, latest = rows.agg(F.min(ORDER), F.min(RUN), F.max(RUN)).head()
+        # Joins may send the run log to every task, so each micro-batch takes only its own part of it.
+        load_runs = load_runs.filter(F.col(RUN).between(earliest, latest))
         if steps and first is not None:
             # Copies of loaded arrivals are dropped; files in arrival order leave few rows to compare with.
             known = numbered_arrivals(spark, table_path, name).filter(F.col(ORDER) >= first)

@@ -28,10 +28,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from serialstore.llm.token_ids import byte_letters, default_tokenizer, text_encoder
 from serialstore.session import WorkTables
 
-# Bytes of text aligned at once; a longer text is aligned alone.
-BATCH_BYTES = 1 << 20
+# Bytes of text aligned at once; a longer text is aligned alone.  Each takes about a hundred bytes of memory.
+BATCH_BYTES = 1 << 17
 # Entries of a product held at once.
-BLOCK_ENTRIES = 1 << 22
+BLOCK_ENTRIES = 1 << 18
 # Pairs of ids looked up in each task (24 MB): the most linked ones.
 COMMON_PAIRS = 1 << 20
 

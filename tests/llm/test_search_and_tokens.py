@@ -7,10 +7,12 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from serialstore.llm import lexical_search, token_alignment, token_files
@@ -142,3 +144,16 @@ def test_alignment_equals_the_overlap_of_byte_ranges(spark, texts, common):
     assert found == aligned(short, piece_path)
     empty = token_alignment.align_tokenizers(table.limit(0), default_tokenizer(), piece_path, WorkTables(spark), common)
     assert empty.count() == 0
+
+
+def test_alignment_holds_a_small_part_of_the_texts_in_memory():
+    paths = (default_tokenizer(), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = ["several plain words follow each other here " * 50] * 800
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    token_alignment.vocabularies(*paths)
+    tracemalloc.start()
+    try:
+        assert sum(rows.num_rows for rows in token_alignment.align_batches(iter([batch]), paths)) == len(texts)
+        assert tracemalloc.get_traced_memory()[1] < 50 << 20
+    finally:
+        tracemalloc.stop()

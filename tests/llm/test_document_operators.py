@@ -6,10 +6,12 @@ import glob
 import itertools
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -278,3 +280,25 @@ def test_line_tables_are_deleted_once_used(spark):
     before = set(glob.glob(f"{shared_dir(spark)}/serialstore-work/*/*"))
     line_dedup.drop_repeated_lines(docs, WorkTables(spark, "lines")).count()
     assert len(set(glob.glob(f"{shared_dir(spark)}/serialstore-work/*/*")) - before) == 1
+
+
+def test_line_keys_hold_a_small_part_of_the_words_in_memory():
+    lines = [f"line{i} " + " ".join(f"w{(i + j * j) % 9973}" for j in range(20)) for i in range(40_000)]
+    batch = pa.RecordBatch.from_pydict({"text": ["\n".join(lines)]})
+    none = np.array([], np.uint64)
+    tracemalloc.start()
+    try:
+        found = sum(rows.num_rows for rows in line_dedup.line_keys(iter([batch]), (none, none)))
+        assert found > len(lines)
+        assert tracemalloc.get_traced_memory()[1] < 50 << 20
+    finally:
+        tracemalloc.stop()
+
+
+def test_several_turns_link_the_same_lines_as_one(spark, monkeypatch):
+    lines = [" ".join([*(WORDS[(i * 7 + j * j) % len(WORDS)] for j in range(14)), f"end{i}"]) for i in range(60)]
+    docs = spark.createDataFrame([(line,) for line in lines], "text string")
+    chains = lambda: sorted((r["text"], r["component"]) for r in line_dedup.near_lines(docs, WorkTables(spark)).collect())
+    once = chains()
+    monkeypatch.setattr(line_dedup, "TURN_LINES", 5)
+    assert once and chains() == once

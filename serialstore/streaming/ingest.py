@@ -30,6 +30,8 @@ from serialstore.sources.draws import draw_for, known_draw, last_drawn, record_d
 from serialstore.sources.tables import append_segment, create_table, finished_segments, new_segment_name, read_table
 from serialstore.spec import TableSpec
 
+# Each micro-batch looks through all stored keys once, so a stream that catches up takes its files in so few.
+CATCH_UP_BATCHES = 4
 NUMBERED = T.StructType([T.StructField(ORDER, T.LongType()), T.StructField("id", T.LongType())])
 
 
@@ -128,6 +130,14 @@ def release_last_run(
         load_step(spec, nothing, load_runs, table_path, name, f"end{steps[-1].number + 1}", source_ended=True)
 
 
+def files_to_catch_up(spark: SparkSession, source_dir: str) -> int:
+    """Files for each micro-batch such that all files of ``source_dir`` fit in CATCH_UP_BATCHES of them."""
+    source = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source_dir)
+    store = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = sum(store.getContentSummary(found.getPath()).getFileCount() for found in store.globStatus(source) or [])
+    return max(1, -(-files // CATCH_UP_BATCHES))
+
+
 def ingest_folder(
     spark: SparkSession,
     spec: TableSpec,
@@ -137,7 +147,7 @@ def ingest_folder(
     table_path: str,
     checkpoint_location: str,
     name: str = "stream",
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     until_caught_up: bool = True,
     source_ended: bool = False,
 ):
@@ -146,9 +156,13 @@ def ingest_folder(
     With ``until_caught_up`` the query processes every file present and stops
     (``availableNow``); otherwise it keeps polling and the caller owns the returned
     ``StreamingQuery``.  ``source_ended`` says that no more files will come, so that the
-    last run is loaded as well once the stream has caught up.
+    last run is loaded as well once the stream has caught up.  Without ``files_per_trigger``
+    a stream that catches up takes more files at a time the more there are, and one that
+    keeps polling takes them one by one.
     """
     create_table(spark, spec, table_path)
+    if files_per_trigger is None:
+        files_per_trigger = files_to_catch_up(spark, source_dir) if until_caught_up else 1
     stream = (
         spark.readStream.schema(batch_schema)
         .option("maxFilesPerTrigger", str(files_per_trigger))

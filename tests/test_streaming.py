@@ -115,3 +115,16 @@ def test_a_second_folder_with_its_own_checkpoint_is_loaded(spark, tmp_path):
         for _ in range(2):
             ingest_folder(spark, USERS, source, SIGNUP_BATCH, runs, table, checkpoint, name="s", source_ended=True)
     assert _stored(spark, table) == [(1, "a1@x"), (2, "b1@x"), (3, "a2@x"), (4, "b2@x")]
+
+
+def test_many_waiting_files_take_few_micro_batches(spark, tmp_path):
+    source, table = tmp_path / "incoming", str(tmp_path / "users")
+    source.mkdir()
+    runs = spark.createDataFrame([(r, "users", T0, "h", None) for r in range(1, 12)], LOAD_RUNS)
+    for n in range(11):
+        _write_file(spark, [(n + 1, n + 1, "A", f"{n // 2}@x", 30)], str(source), n)
+    glob_path = f"{source}/in-*.parquet"
+    ingest_folder(spark, USERS, glob_path, SIGNUP_BATCH, runs, table, str(tmp_path / "checkpoint"), name="s", source_ended=True)
+    assert _stored(spark, table) == [(2 * n + 1, f"{n}@x") for n in range(6)]
+    # Four for the files and one for the last run.
+    assert len(finished_steps(spark, table, "s")) == 5

@@ -302,3 +302,26 @@ def test_several_turns_link_the_same_lines_as_one(spark, monkeypatch):
     once = chains()
     monkeypatch.setattr(line_dedup, "TURN_LINES", 5)
     assert once and chains() == once
+
+
+def test_lines_that_share_a_key_by_chance_need_no_text():
+    """Of four lines with one key, only the two that differ by a word stay."""
+    words = [f"word{i}" for i in range(80)]
+    lines = [" ".join(part) for part in (words[:20], [*words[:19], "other"], words[20:40], words[40:])]
+    sketches = pa.Table.from_batches(line_dedup.line_sketches(iter([pa.RecordBatch.from_pydict({"text": ["\n".join(lines)]})])))
+    rows = sketches.append_column("cell", pa.array([7] * 4)).to_batches()
+    left = pa.Table.from_batches(line_dedup.alike_lines(iter(rows)))
+    assert left["line"].to_pylist() == sketches["line"].to_pylist()[:2] and left["key"].to_pylist() == [7, 7]
+
+
+def test_sketches_lose_no_copy():
+    draw = random.Random(5)
+    lines = []
+    for _ in range(300):
+        words = [f"w{draw.randrange(500)}" for _ in range(draw.randrange(15, 90))]
+        copy = [f"new{i}" if i % 5 == 4 else word for i, word in enumerate(words)]
+        lines += [" ".join(words), " ".join(copy)]
+    sketches = pa.Table.from_batches(line_dedup.line_sketches(iter([pa.RecordBatch.from_pydict({"text": ["\n".join(lines)]})])))
+    rows = sketches.append_column("cell", pa.array([i // 2 for i in range(600)])).combine_chunks().to_batches()
+    left = pa.Table.from_batches(line_dedup.alike_lines(iter(rows)))
+    assert left["line"].to_pylist() == sketches["line"].to_pylist()

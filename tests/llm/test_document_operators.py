@@ -325,3 +325,33 @@ def test_sketches_lose_no_copy():
     rows = sketches.append_column("cell", pa.array([i // 2 for i in range(600)])).combine_chunks().to_batches()
     left = pa.Table.from_batches(line_dedup.alike_lines(iter(rows)))
     assert left["line"].to_pylist() == sketches["line"].to_pylist()
+
+
+def test_lines_compared_at_once_are_the_near_pairs():
+    """Copies at the limit of changed words and just beyond it, in lines of one to ten words of 64 bits and in some without spaces."""
+    draw = random.Random(8)
+    one, other = [], []
+    for size in (5, 11, 12, 14, 29, 30, 63, 64, 65, 128, 200, 255, 300, 620, 1100):
+        for more in range(-2, 3):
+            words = draw.choices(WORDS, k=size)
+            copy = list(words)
+            for at in draw.sample(range(size), min(size, max(0, size // 5 + more))):
+                copy[at] = draw.choice(["", "new", f"{copy[at]} more"])
+            one += [" ".join(words), "\u6f22".join(words)]
+            other += [" ".join(copy), "\u6f22".join(copy)]
+    at = np.arange(len(one))
+    near = line_dedup.near_pairs(list(zip(one, other, strict=True)))
+    assert line_dedup.Outlines([*one, *other]).near(at, at + len(one)).tolist() == near.tolist()
+    assert 20 < near.sum() < len(one) - 20
+
+
+def test_keys_of_many_short_lines_are_made_some_at_a_time():
+    lines = [f"{i} is the number of a line of few words" for i in range(60_000)]
+    batch = pa.RecordBatch.from_pydict({"text": ["\n".join(lines[i : i + 100]) for i in range(0, len(lines), 100)]})
+    none = np.array([], np.uint64)
+    tracemalloc.start()
+    try:
+        assert sum(rows.num_rows for rows in line_dedup.line_keys(iter([batch]), (none, none))) > len(lines)
+        assert tracemalloc.get_traced_memory()[1] < 40 << 20
+    finally:
+        tracemalloc.stop()
